@@ -1,0 +1,20 @@
+"""Size-checked broadcasting for lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast; larger ones are joined by shuffle, where
+# adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Meant for materialized (checkpointed or stored) lookups, where counting is cheap. The count
+    stops early: it only asks whether more than ``max_rows`` rows exist.
+    """
+    over = df.limit(max_rows + 1).count() > max_rows
+    return df if over else F.broadcast(df)
