@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import reports
+from ledgerloom.plans import analytics, quality, reports
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.sources.exports import read_export_lines, read_export_manifest, read_product_catalog
 
@@ -151,3 +151,105 @@ def monthly_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_days_without_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.max_days_without_order(load_exports(spark, data_dir))
+
+
+# --------------------------------------------------------------------------------- analytics
+def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sales_by_category(load_exports(spark, data_dir))
+
+
+def product_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.product_sales_rank(load_exports(spark, data_dir))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_products_per_category(load_exports(spark, data_dir))
+
+
+def monthly_revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_by_year(load_exports(spark, data_dir))
+
+
+def sales_rollup_region_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sales_rollup_region_country(load_exports(spark, data_dir))
+
+
+def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_lifetime_summary(load_exports(spark, data_dir))
+
+
+def customer_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_running_total(load_exports(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cohort_retention(load_exports(spark, data_dir))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.customer_rfm(load_exports(spark, data_dir))
+
+
+def order_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.order_gap_distribution(load_exports(spark, data_dir))
+
+
+def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.year_over_year_growth(load_exports(spark, data_dir))
+
+
+def churn_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.churn_candidates(load_exports(spark, data_dir))
+
+
+def category_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.category_share_by_region(load_exports(spark, data_dir))
+
+
+def daily_sales_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_sales_moving_average(load_exports(spark, data_dir))
+
+
+# ------------------------------------------------------------------------------ data quality
+def duplicate_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_natural_keys(load_exports(spark, data_dir))
+
+
+def unreferenced_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unreferenced_dimension_rows(load_exports(spark, data_dir))
+
+
+def empty_export_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.empty_export_fields(load_exports(spark, data_dir))
+
+
+def unknown_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_product_lines(load_exports(spark, data_dir), catalog(spark, data_dir))
+
+
+def catalog_vs_sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.catalog_vs_sold_products(load_exports(spark, data_dir), catalog(spark, data_dir))
+
+
+def truncated_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.truncated_order_lists(load_exports(spark, data_dir))
+
+
+def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_order_lines(load_exports(spark, data_dir), manifest(spark, data_dir))
+
+
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.price_change_history(load_exports(spark, data_dir))
+
+
+def validate_export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_export_manifest(load_exports(spark, data_dir), manifest(spark, data_dir))
+
+
+def export_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.export_file_profile(load_exports(spark, data_dir))
+
+
+def duplicate_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_export_lines(load_exports(spark, data_dir))
