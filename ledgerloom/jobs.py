@@ -7,10 +7,14 @@ jobs that store tables take an output folder as well.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import analytics, quality, reports
+from ledgerloom.plans import analytics, publish, quality, reports
 from ledgerloom.plans.load import ExportLoad
+from ledgerloom.session import ensure_checkpoint_dir
+from ledgerloom.sources import tables
 from ledgerloom.sources.exports import read_export_lines, read_export_manifest, read_product_catalog
 
 
@@ -253,3 +257,50 @@ def export_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_export_lines(load_exports(spark, data_dir))
+
+
+# --------------------------------------------------------------------- stored tables and SQL
+def default_store_dir(spark: SparkSession) -> str:
+    """Where loads publish when no store is given: a folder in the reliable checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerloom-store"
+
+
+def normalize_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return publish.normalize_export(load_exports(spark, data_dir), store_dir or default_store_dir(spark))
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    return publish.refresh_reports(load_exports(spark, data_dir), store_dir or default_store_dir(spark))
+
+
+# Revenue per region straight from the six stored tables, as a user would write it.
+REGION_REVENUE_SQL = """
+SELECT r.Region, ROUND(SUM(p.ProductUnitPrice * o.QuantityOrdered), 2) AS Total, COUNT(*) AS order_lines
+FROM OrderDetail o
+JOIN Product p ON p.ProductID = o.ProductID
+JOIN Customer c ON c.CustomerID = o.CustomerID
+JOIN Country n ON n.CountryID = c.CountryID
+JOIN Region r ON r.RegionID = n.RegionID
+GROUP BY r.Region
+ORDER BY Total DESC, r.Region
+"""
+
+
+def sql_over_tables(
+    spark: SparkSession, data_dir: str, statement: str = REGION_REVENUE_SQL, store_dir: str | None = None
+) -> DataFrame:
+    """Load and publish the tables, register them under their names, and run ``statement``."""
+    store = store_dir or default_store_dir(spark)
+    publish.normalize_export(load_exports(spark, data_dir), store)
+    return tables.sql_over_tables(spark, publish.published_tables(spark, store), statement)
+
+
+def scan_csv_table(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Round trip: store the customer sales report as CSV, then read it back typed.
+
+    Customer names may hold commas, apostrophes and non-ASCII letters, so the file exercises
+    quoting the way stored result files do.
+    """
+    path = csv_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerloom-csv-{uuid.uuid4().hex}"
+    tables.write_csv(reports.sales_by_customer(load_exports(spark, data_dir)), path)
+    return tables.scan_csv_table(spark, path, "Name string, Total double")
