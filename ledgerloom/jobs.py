@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import analytics, publish, quality, reports
+from ledgerloom.plans import analytics, mining, publish, quality, reports
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.session import ensure_checkpoint_dir
 from ledgerloom.sources import tables
@@ -304,3 +304,32 @@ def scan_csv_table(spark: SparkSession, data_dir: str, csv_dir: str | None = Non
     path = csv_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerloom-csv-{uuid.uuid4().hex}"
     tables.write_csv(reports.sales_by_customer(load_exports(spark, data_dir)), path)
     return tables.scan_csv_table(spark, path, "Name string, Total double")
+
+
+# ------------------------------------------------------------ estimates, samples and mining
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.approx_distinct_customers_by_month(load_exports(spark, data_dir))
+
+
+def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.approx_line_amount_quantiles(load_exports(spark, data_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.heavy_hitter_products(load_exports(spark, data_dir))
+
+
+def sample_order_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return mining.sample_order_lines(load_exports(spark, data_dir), fraction, seed)
+
+
+def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 20) -> DataFrame:
+    return mining.basket_pairs(load_exports(spark, data_dir), min_baskets)
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    return mining.frequent_itemsets(load_exports(spark, data_dir), min_support)
+
+
+def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mining.customer_entity_resolution(load_exports(spark, data_dir))
