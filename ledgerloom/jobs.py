@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import analytics, mining, publish, quality, reports
+from ledgerloom.plans import analytics, incremental, incremental_compare, mining, publish, quality, reports
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.session import ensure_checkpoint_dir
 from ledgerloom.sources import tables
@@ -333,3 +333,35 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
 
 def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.customer_entity_resolution(load_exports(spark, data_dir))
+
+
+# -------------------------------------------------------------------------- incremental load
+def append_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OrderDetail after applying every export file in ascending name order to empty tables."""
+    fact = incremental.incremental_tables(load_exports(spark, data_dir))["OrderDetail"]
+    return fact.drop("file_name")
+
+
+def resume_export_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 16
+) -> DataFrame:
+    """Apply the files in batches to a restartable store; per file, its OrderDetail id range.
+
+    A rerun against the same store skips committed files and redoes an unfinished batch.
+    """
+    store_path = store_dir or f"{default_store_dir(spark)}-incremental-{uuid.uuid4().hex}"
+    store = incremental.IncrementalStore(spark, store_path)
+    lines = read_export_lines(spark, export_lines_path(data_dir))
+    done = {r.file_name for r in store.log().select("file_name").collect()}
+    pending = sorted(r.file_name for r in lines.select("file_name").distinct().collect() if r.file_name not in done)
+    for start in range(0, len(pending), files_per_batch):
+        batch = pending[start : start + files_per_batch]
+        store.apply(lines.where(lines.file_name.isin(batch)))
+    return store.log().drop("attempt").orderBy("file_name")
+
+
+def compare_full_and_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose resolved product price differs between the full and incremental loads."""
+    load = load_exports(spark, data_dir)
+    inc = incremental.incremental_tables(load)
+    return incremental_compare.price_differences(load.fact_order_detail, load.dim_product, inc["OrderDetail"], inc["Product"])

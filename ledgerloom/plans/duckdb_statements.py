@@ -12,12 +12,15 @@ from importlib import resources
 _SQL = resources.files("ledgerloom.plans") / "sql"
 
 
+_MODELS = ("normalized_model.sql", "incremental_model.sql")
+
+
 def available() -> list[str]:
     """Names of the jobs that have a statement."""
-    return sorted(p.name[: -len(".sql")] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name != "normalized_model.sql")
+    return sorted(p.name[: -len(".sql")] for p in _SQL.iterdir() if p.name.endswith(".sql") and p.name not in _MODELS)
 
 
 def duckdb_sql(job: str) -> str:
-    """The complete statement for ``job``: the shared model followed by the job's SELECT."""
-    model = (_SQL / "normalized_model.sql").read_text()
-    return model + "\n" + (_SQL / f"{job}.sql").read_text()
+    """The complete statement for ``job``: the shared models followed by the job's SELECT."""
+    models = "\n".join((_SQL / m).read_text() for m in _MODELS)
+    return models + "\n" + (_SQL / f"{job}.sql").read_text()

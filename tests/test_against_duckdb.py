@@ -10,7 +10,7 @@ from ledgerloom import jobs
 from ledgerloom.plans.duckdb_statements import available, duckdb_sql
 
 # Jobs whose rows come back in no particular order.
-UNORDERED = {"empty_export_fields", "unknown_product_lines", "truncated_order_lists", "scan_packed_tsv", "fact_order_detail", "load_rejects", "map_region", "map_country", "map_customer", "map_product_category", "map_product"}
+UNORDERED = {"append_export_batches", "empty_export_fields", "unknown_product_lines", "truncated_order_lists", "scan_packed_tsv", "fact_order_detail", "load_rejects", "map_region", "map_country", "map_customer", "map_product_category", "map_product"}
 INPUT_TABLES = ["export_lines", "export_manifest", "product_catalog"]
 
 
