@@ -80,6 +80,47 @@ def reject_reason(fields: dict[str, Column], field_count: Column) -> tuple[Colum
     return reason, n
 
 
+LINE_FIELDS = ["n_kept", "name_key", "FirstName", "LastName", "Address", "City", "Country", "Region"]
+
+
+def accepted_lines(checked: DataFrame) -> DataFrame:
+    """Accepted packed lines with the customer's stripped name split into first and last name."""
+    name = strip_whitespace(F.col("Name"))
+    return (
+        checked.where(F.col("reason").isNull())
+        .withColumn("name_key", name)
+        .withColumn("FirstName", first_name(F.col("name_key")))
+        .withColumn("LastName", last_name(F.col("name_key")))
+    )
+
+
+def check_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines with kept length ``n_kept`` and reject ``reason`` (null when accepted)."""
+    reason, n = reject_reason({k: F.col(k) for k in LIST_FIELDS}, F.col("field_count"))
+    return parsed.select("*", n.cast("int").alias("n_kept"), reason.alias("reason"))
+
+
+def unnest_accepted(accepted: DataFrame) -> DataFrame:
+    """Every kept order line of accepted lines, with the line's fields and converted elements.
+
+    Narrow (no shuffle), so it serves batch loads and streams alike.
+    """
+    lists = {k: split_list(F.col(k)) for k in LIST_FIELDS}
+    exploded = unnest_linked_lists(accepted, lists, keep=["file_name", "line_no", *LINE_FIELDS], length=F.col("n_kept"))
+    return exploded.select(
+        "file_name",
+        "line_no",
+        "position",
+        *LINE_FIELDS,
+        "ProductName",
+        "ProductCategory",
+        "ProductCategoryDescription",
+        F.col("ProductUnitPrice").try_cast(PRICE_TYPE).alias("ProductUnitPrice"),
+        F.col("QuantityOrdered").try_cast("int").alias("QuantityOrdered"),
+        V.parse_date(F.col("OrderDate")).alias("OrderDate"),
+    )
+
+
 class ExportLoad:
     """Normalized sales model of a DataFrame of export lines (file_name, line_no, value)."""
 
@@ -97,9 +138,7 @@ class ExportLoad:
     @cached_property
     def checked(self) -> DataFrame:
         """Parsed lines with kept length ``n_kept`` and reject ``reason``."""
-        p = self.parsed
-        reason, n = reject_reason({k: F.col(k) for k in LIST_FIELDS}, F.col("field_count"))
-        return p.select("*", n.cast("int").alias("n_kept"), reason.alias("reason"))
+        return check_lines(self.parsed)
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -109,13 +148,7 @@ class ExportLoad:
     @cached_property
     def accepted_raw(self) -> DataFrame:
         """Accepted packed lines with the customer's stripped name split into first and last name."""
-        name = strip_whitespace(F.col("Name"))
-        return (
-            self.checked.where(F.col("reason").isNull())
-            .withColumn("name_key", name)
-            .withColumn("FirstName", first_name(F.col("name_key")))
-            .withColumn("LastName", last_name(F.col("name_key")))
-        )
+        return accepted_lines(self.checked)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -126,23 +159,7 @@ class ExportLoad:
         least one order line (a split never yields an empty list), so ``position == 1`` rows are
         exactly one row per accepted line.
         """
-        line_fields = ["n_kept", "name_key", "FirstName", "LastName", "Address", "City", "Country", "Region"]
-        lists = {k: split_list(F.col(k)) for k in LIST_FIELDS}
-        exploded = unnest_linked_lists(
-            self.accepted_raw, lists, keep=["file_name", "line_no", *line_fields], length=F.col("n_kept")
-        )
-        converted = exploded.select(
-            "file_name",
-            "line_no",
-            "position",
-            *line_fields,
-            "ProductName",
-            "ProductCategory",
-            "ProductCategoryDescription",
-            F.col("ProductUnitPrice").try_cast(PRICE_TYPE).alias("ProductUnitPrice"),
-            F.col("QuantityOrdered").try_cast("int").alias("QuantityOrdered"),
-            V.parse_date(F.col("OrderDate")).alias("OrderDate"),
-        )
+        converted = unnest_accepted(self.accepted_raw)
         return stage_table(converted, "order-lines")
 
     @cached_property
