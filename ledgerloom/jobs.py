@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import analytics, incremental, incremental_compare, mining, publish, quality, reports
+from ledgerloom.plans import analytics, forecasting, incremental, incremental_compare, mining, publish, quality, reports
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.session import ensure_checkpoint_dir
 from ledgerloom.sources import tables
@@ -365,3 +365,16 @@ def compare_full_and_incremental(spark: SparkSession, data_dir: str) -> DataFram
     load = load_exports(spark, data_dir)
     inc = incremental.incremental_tables(load)
     return incremental_compare.price_differences(load.fact_order_detail, load.dim_product, inc["OrderDetail"], inc["Product"])
+
+
+# ------------------------------------------------------------------- segments and forecasts
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.customer_kmeans_segments(load_exports(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.monthly_revenue_forecast(load_exports(spark, data_dir))
+
+
+def next_order_date_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.next_order_date_prediction(load_exports(spark, data_dir))
