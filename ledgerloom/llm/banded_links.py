@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.arrow_groups import group_edges, whole_groups
 from ledgerloom.llm.text_arrays import cells, mix, shingles, text_bytes, words
 from ledgerloom.session import stage_table
 
@@ -56,35 +57,19 @@ def spanning_forest(signatures: np.ndarray, floor: float) -> tuple[np.ndarray, n
 
 
 def _forests(floor: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
+    keys = ["bucket", "block_a", "block_b"]
 
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            group = np.stack([table[c].to_numpy() for c in ("bucket", "block_a", "block_b")])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, keys):
             ids = table["id"].to_numpy()
-            data, at = text_bytes(table["signature"])
-            rows = data.reshape(len(ids), -1).view(np.uint16)
-            edge = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(0), True])
-            a, b = [], []
-            for start, stop in zip(edge[:-1], edge[1:]):
-                i, j = spanning_forest(rows[start:stop], floor)
-                a.append(ids[start + i])
-                b.append(ids[start + j])
-            a, b = np.concatenate(a), np.concatenate(b)
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            if not held.num_rows:
-                continue
-            group = np.stack([held[c].to_numpy() for c in ("bucket", "block_a", "block_b")])
-            tail = int(np.flatnonzero((group != group[:, -1:]).any(0))[-1]) + 1 if (group != group[:, -1:]).any() else 0
-            if tail:  # the last group may go on in the next batch
-                yield pairs(held.slice(0, tail))
-                held = held.slice(tail).combine_chunks()
-        if held is not None and held.num_rows:
-            yield pairs(held)
+            signatures = text_bytes(table["signature"])[0].reshape(len(ids), -1).view(np.uint16)
+            edges = group_edges(table, keys)
+            found = []
+            for start, stop in zip(edges[:-1], edges[1:]):
+                i, j = spanning_forest(signatures[start:stop], floor)
+                found.append(np.stack([ids[start + i], ids[start + j]]))
+            pairs = np.sort(np.concatenate(found, axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     return run
 
