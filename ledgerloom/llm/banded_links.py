@@ -1,6 +1,6 @@
 """From banded signatures to verified links: the shared second half of near-duplicate searches.
 
-A signature is ``k`` 16-bit values that agree between two sets in about the share of places that
+A signature is ``k`` 16-bit values, four to a bigint, that agree between two sets in about the share of places that
 the sets have in common. Units whose values agree over a whole band meet in a bucket. In a bucket
 of any size the closest pairs that connect it are kept (a maximum spanning forest by estimated
 similarity), so a bucket of n units yields fewer than n pairs, not n squared, and no group of
@@ -34,6 +34,11 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return out
 
 
+def list_column(rows: np.ndarray) -> pa.ListArray:
+    """An (n, m) array as a column of n lists."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
+
+
 def spanning_forest(signatures: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (i, j) of a maximum spanning forest over units whose signatures agree in ``floor`` of places.
 
@@ -62,7 +67,7 @@ def _forests(floor: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, keys):
             ids = table["id"].to_numpy()
-            signatures = text_bytes(table["signature"])[0].reshape(len(ids), -1).view(np.uint16)
+            signatures = table["signature"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(ids), -1)
             edges = group_edges(table, keys)
             found = []
             for start, stop in zip(edges[:-1], edges[1:]):
@@ -131,7 +136,12 @@ def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float, size: i
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
-def links(sketches: DataFrame, texts: DataFrame, threshold: float, size: int, floor: float) -> DataFrame:
-    """Verified links between near-equal units; see the module for how pairs are found."""
+def links(sketches: DataFrame, texts: Callable[[DataFrame], DataFrame], threshold: float, size: int, floor: float) -> DataFrame:
+    """Verified links (a, b) between near-equal units.
+
+    ``sketches`` has id, bands and signature; ``texts`` gives (id, text) for a table of ids.
+    """
     pairs = stage_table(candidate_pairs(sketches, floor), "pairs")
-    return stage_table(verified_links(pairs, texts, threshold, size), "links")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    own = stage_table(texts(ids), "pair-texts")
+    return stage_table(verified_links(pairs, own, threshold, size), "links")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.banded_links import band_keys, links
+from ledgerloom.llm.banded_links import band_keys, links, list_column
 from ledgerloom.llm.text_arrays import cells, mix, shingles, slices, text_bytes, words
 from ledgerloom.operators.components import connected_components
 from ledgerloom.session import stage_table
@@ -78,12 +78,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         signature = dart_signatures(row, cell, part.num_rows, BANDS * ROWS)[some]
         keys = band_keys(signature, BANDS, ROWS)
-        short = np.ascontiguousarray(signature.astype(np.uint16))
+        short = signature.astype(np.uint16).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
                 part["id"].take(pa.array(some)),
-                pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * BANDS, pa.array(keys.ravel())),
-                pa.array([x.tobytes() for x in short], pa.binary()),
+                list_column(keys),
+                list_column(short),
             ],
             ["id", "bands", "signature"],
         )
@@ -106,8 +106,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     units = stage_table(units, "units")
     repeated = copies.join(units.where("n_copies > 1"), ["digest", "none"]).where("id <> unit").select("id")
     distinct = source.where("text IS NOT NULL").join(repeated, "id", "left_anti")
-    sketches = stage_table(distinct.mapInArrow(_sketch, "id long, bands array<long>, signature binary"), "sketches")
-    found = links(sketches, source, THRESHOLD, SHINGLE_WORDS, CANDIDATE_FLOOR)
+    sketches = stage_table(distinct.mapInArrow(_sketch, "id long, bands array<long>, signature array<long>"), "sketches")
+    found = links(sketches, lambda ids: source.join(ids, "id", "left_semi"), THRESHOLD, SHINGLE_WORDS, CANDIDATE_FLOOR)
     classes = connected_components(found, "a", "b").withColumnRenamed("node", "unit")
     named = units.join(classes, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
     return copies.join(named, ["digest", "none"]).select(

@@ -123,6 +123,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return pack(stage_table(token_pieces(docs, tokenizer_path), "pieces"))
 
 
+def sequence_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The packed sequences themselves: (sequence_id, ids), the token ids of all pieces on end."""
+    pieces = token_pieces(docs, tokenizer_path, with_ids=True).withColumn("place", F.monotonically_increasing_id())
+    pieces = stage_table(pieces, "token-pieces")
+    packed = pack(pieces.drop("ids")).select("place", "sequence_id", "offset")
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    rows = packed.join(pieces.select("place", "ids"), "place").groupBy("sequence_id").agg(parts.alias("parts"))
+    return rows.select("sequence_id", F.flatten("parts.ids").alias("ids"))
+
+
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed, with the byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
