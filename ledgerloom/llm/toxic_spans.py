@@ -22,24 +22,41 @@ from ledgerloom.llm.text_arrays import Words, mix, shingles, slices, text_bytes,
 #: The chain starts anew after so many words, which bounds its state and lets numpy run many at once.
 CHAIN = 128
 BUCKETS = 1 << 18
+#: Log weight of a word or word beginning that training has not seen.
+UNSEEN = -2.0
 #: Training documents read at most, toxic and others each.
-MAX_TOXIC, MAX_OTHER = 1500, 3000
+MAX_TOXIC, MAX_OTHER = 700, 1300
 FLAGGED = 0.5
+#: Words that may be labelled toxic by chance, per round and all words together.
+CHANCE = 0.5
 
 
 class ToxicityModel(NamedTuple):
-    """Weights of hashed word features, log transition weights [before, now], and the calibration line."""
+    """Weights of word features, log transition weights [before, now], and the calibration line.
 
-    features: np.ndarray
+    A feature has the bucket of its hash if ``keys`` there names it; the heavier of two that meet stays.
+    """
+
+    keys: np.ndarray
+    weights: np.ndarray
     transitions: np.ndarray
     calibration: tuple[float, float]
 
 
 def _features(found: Words) -> np.ndarray:
-    """Two weight buckets per word: its spelling and its first bytes."""
-    whole = found.hash >> np.uint64(46)
-    prefix = (found.prefix ^ np.uint64(0x5DEECE66D)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)
-    return np.stack([whole, prefix]).astype(np.int64)
+    """Two 64-bit features per word: its spelling and its first bytes."""
+    return np.stack([found.hash, mix(found.prefix ^ np.uint64(0x5DEECE66D))])
+
+
+def _bucket(features: np.ndarray) -> np.ndarray:
+    return (features >> np.uint64(46)).astype(np.int64)
+
+
+def _model(features: np.ndarray, weights: np.ndarray, transitions: np.ndarray) -> ToxicityModel:
+    order = np.argsort(weights, kind="stable")
+    keys, table = np.zeros(BUCKETS, np.uint64), np.full(BUCKETS, UNSEEN)
+    keys[_bucket(features[order])], table[_bucket(features[order])] = features[order], weights[order]
+    return ToxicityModel(keys, table, transitions, (0.0, 1.0))
 
 
 def _chains(row: np.ndarray) -> tuple[np.ndarray, int]:
@@ -92,21 +109,33 @@ def word_marginals(found: Words, model: ToxicityModel) -> np.ndarray:
     if not n:
         return np.zeros(0)
     score, real = np.zeros(CHAIN * n), np.zeros(CHAIN * n, bool)
-    score[slot] = model.features[_features(found)].sum(0)
+    for feature in _features(found):
+        at = _bucket(feature)
+        score[slot] += np.where(model.keys[at] == feature, model.weights[at], UNSEEN)
     real[slot] = True
     marginal, _ = forward_backward(score.reshape(CHAIN, n), real.reshape(CHAIN, n), model.transitions)
     return marginal.ravel()[slot]
 
 
-def _telling(feature: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which feature values occur in toxic documents more often than chance could make any of them."""
-    pair = np.unique(feature * len(toxic) + row)
+def _telling(feature: np.ndarray, row: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """Which of the ``size`` feature values occur in toxic documents more often than chance could make any of them."""
+    pair = np.unique(feature.astype(np.int64) * len(toxic) + row)
     value, of = pair // len(toxic), pair % len(toxic)
-    seen, hit = np.bincount(value, minlength=BUCKETS), np.bincount(value, weights=toxic[of], minlength=BUCKETS)
+    seen, hit = np.bincount(value, minlength=size), np.bincount(value, weights=toxic[of], minlength=size)
     share = np.clip(hit / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
     base = np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
     surprise = seen * (share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base)))
-    return (share > max(0.8, base)) & (surprise > np.log(np.count_nonzero(seen) + 1))
+    return (share > max(0.8, base)) & (surprise > np.log(np.count_nonzero(seen) / CHANCE + 1))
+
+
+def _words_of(texts: list[str]) -> Words:
+    """Words of all texts, found slice by slice so that the driver never holds their bytes as numbers at once."""
+    parts, row = [words(*text_bytes(pa.array([], pa.string())))], 0
+    for part in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], "text", 1 << 20):
+        found = words(*text_bytes(part["text"]))
+        parts.append(found._replace(row=found.row + row))
+        row += part.num_rows
+    return Words(*map(np.concatenate, zip(*parts)))
 
 
 def _first_copies(found: Words, n: int) -> np.ndarray:
@@ -125,24 +154,28 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> ToxicityMode
 
     Without toxic examples the model tags nothing and scores every document 0.5 or less.
     """
-    found = words(*text_bytes(pa.array(texts, pa.string())))
+    found = _words_of(texts)
     once = _first_copies(found, len(texts))
     use = once[found.row] if len(texts) else np.zeros(0, bool)
     found = Words(*(x[use] for x in found))
-    buckets = _features(found)
+    names, numbers = np.unique(_features(found), return_inverse=True)
+    numbers = numbers.reshape(2, -1).astype(np.int32)
     ids = np.cumsum(once) - 1
     marks = toxic[once].astype(float)
-    empty = ToxicityModel(np.zeros(BUCKETS), np.zeros((2, 2)), (0.0, 0.0))
     if not len(found.row) or not marks.any():
-        return empty._replace(features=np.full(BUCKETS, -5.0), calibration=(0.0, 1.0))
+        return _model(names[:0], np.zeros(0), np.zeros((2, 2)))
     tag = np.zeros(len(found.row), bool)
+    # A passage that several documents share says no more about its words than one document does.
+    context = mix(np.r_[found.hash[-1:], found.hash[:-1]]) + mix(found.hash + np.uint64(1)) + mix(np.r_[found.hash[1:], found.hash[:1]] + np.uint64(2))
+    novel = np.zeros(len(tag), bool)
+    novel[np.unique(context, return_index=True)[1]] = True
     open_rows, more = np.ones(len(marks), bool), True
     while more:  # documents explained by the words found so far make room for rarer words
-        use = open_rows[ids[found.row]]
+        use = open_rows[ids[found.row]] & novel
         row = (np.cumsum(open_rows) - 1)[ids[found.row][use]]
         fresh = np.zeros(len(tag), bool)
-        for feature in buckets:
-            fresh |= _telling(feature[use], row, marks[open_rows])[feature]
+        for feature in numbers:
+            fresh |= _telling(feature[use], row, marks[open_rows], len(names))[feature]
         fresh &= (toxic[found.row] > 0) & ~tag
         tag |= fresh
         open_rows[ids[found.row[fresh]]] = False
@@ -151,9 +184,9 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> ToxicityMode
     slot, n = _chains(found.row)
     real, gold = np.zeros(CHAIN * n, bool), np.zeros(CHAIN * n)
     real[slot], gold[slot] = True, tag
-    keep = np.flatnonzero(gold.reshape(CHAIN, n).any(0) | (np.arange(n) % 8 == 0))  # most clean chains teach nothing new
-    feature = np.zeros((2, CHAIN * n), np.int64)
-    feature[:, slot] = buckets
+    keep = np.flatnonzero(gold.reshape(CHAIN, n).any(0) | (np.arange(n) % 16 == 0))  # most clean chains teach nothing new
+    feature = np.zeros((2, CHAIN * n), np.int32)
+    feature[:, slot] = numbers
     feature = feature.reshape(2, CHAIN, n)[:, :, keep]
     real, gold = real.reshape(CHAIN, n)[:, keep], gold.reshape(CHAIN, n)[:, keep]
     seen = np.zeros((2, 2))
@@ -161,18 +194,18 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> ToxicityMode
         for b in (0, 1):
             seen[a, b] = ((gold[:-1] == a) & (gold[1:] == b) & real[1:]).sum()
 
-    weights, moves = np.full(BUCKETS, -2.0), np.zeros((2, 2))
-    scale, scale_moves = np.full(BUCKETS, 1e-3), np.full((2, 2), 1e-3)
+    weights, moves = np.full(len(names), UNSEEN), np.zeros((2, 2))
+    scale, scale_moves = np.full(len(names), 1e-3), np.full((2, 2), 1e-3)
     for _ in range(rounds):  # gradient ascent on the likelihood, one step size per weight
         marginal, pairs = forward_backward(weights[feature].sum(0), real, moves)
         error = ((gold - marginal) * real).ravel()
-        slope = sum(np.bincount(f.ravel(), weights=error, minlength=BUCKETS) for f in feature) - 0.01 * (weights + 2.0)
+        slope = sum(np.bincount(f.ravel(), weights=error, minlength=len(names)) for f in feature) - 0.01 * (weights - UNSEEN)
         scale += slope**2
         weights += slope / np.sqrt(scale)
         slope = seen - pairs - 0.01 * moves
         scale_moves += slope**2
         moves += 0.3 * slope / np.sqrt(scale_moves)
-    model = ToxicityModel(weights, moves, (0.0, 1.0))
+    model = _model(names, weights, moves)
     peak = np.full(len(marks), -12.0)
     np.maximum.at(peak, ids[found.row], _log_odds(word_marginals(found, model)))
     line = np.zeros(2)
@@ -235,7 +268,7 @@ def held_out() -> Column:
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on labelled documents that are not held out: 1,500 toxic and 3,000 others at most.
+    """Train on labelled documents that are not held out: 700 toxic and 1,300 others at most.
 
     The documents are those with the smallest hashes of their ids. Null labels are ignored.
     """
