@@ -85,7 +85,7 @@ def candidate_pairs(sketches: DataFrame, floor: float, block: int = BLOCK) -> Da
     A bucket above ``block`` units is dealt over blocks by a hash of the id, and every two blocks
     are compared in a task of their own; each task holds two blocks at most.
     """
-    members = sketches.select("id", F.explode("bands").alias("bucket"))
+    members = sketches.select("id", F.explode("bands").alias("bucket")).repartition("bucket")  # counted and joined in place
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     spread = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("spread")).cast("int")

@@ -101,7 +101,7 @@ def shingles(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray
         return row, hashes
     total = np.zeros(n, np.uint64)
     shift = (np.arange(1, size + 1).astype(np.uint64)) * _GOLDEN
-    for k in range(size):  # words beyond the end of the text add nothing
+    for k in range(min(size, n)):  # words beyond the end of the text add nothing
         same = np.zeros(n, bool)
         same[: n - k] = row[k:] == row[: n - k]
         total[: n - k] += np.where(same[: n - k], mix(hashes[k:] + shift[k]), 0)
