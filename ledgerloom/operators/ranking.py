@@ -1,10 +1,10 @@
-"""Ranking, top-k and arg-max helpers."""
+"""Ranking within groups."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -16,18 +16,3 @@ def rank_desc(partition: Sequence[str], measure: str) -> Column:
     """
     w = Window.partitionBy(*partition).orderBy(F.desc(measure)) if partition else Window.orderBy(F.desc(measure))
     return F.rank().over(w).cast("long")
-
-
-def top_k_per_group(df: DataFrame, partition: Sequence[str], measure: str, k: int, rank_col: str = "rank") -> DataFrame:
-    """Rows ranked 1..k by descending ``measure`` inside each group, ties kept.
-
-    Spark plans ``rank() <= k`` as a window group limit, computed partially before the shuffle.
-    """
-    return df.withColumn(rank_col, rank_desc(partition, measure)).where(F.col(rank_col) <= k)
-
-
-def argmax_per_group(df: DataFrame, keys: Sequence[str], value: str, columns: Sequence[str]) -> DataFrame:
-    """Per group, the columns of the row with the largest ``value`` (one aggregate, no window)."""
-    return df.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col(value)).alias("_best")).select(
-        *keys, *[F.col("_best")[c].alias(c) for c in columns]
-    )

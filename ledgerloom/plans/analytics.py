@@ -173,7 +173,7 @@ def order_gap_distribution(load: ExportLoad) -> DataFrame:
 
 
 def year_over_year_growth(load: ExportLoad) -> DataFrame:
-    """Yearly totals per region with the previous year's total and the growth against it."""
+    """Yearly totals per region with the previous year's total and the growth against it, null after a total of 0."""
     per_name_year = load.sales_lines.groupBy("name_key", calendar_year(F.col("OrderDate")).alias("Year")).agg(
         F.sum("amount").alias("_exact")
     )
@@ -181,7 +181,8 @@ def year_over_year_growth(load: ExportLoad) -> DataFrame:
     yearly = placed.groupBy("Region", "Year").agg(F.sum("_exact").alias("_exact"))
     previous = yearly.select("Region", (F.col("Year") + 1).alias("Year"), F.col("_exact").alias("_prev"))
     joined = yearly.join(previous, ["Region", "Year"], "left")
-    growth = ((F.col("_exact") - F.col("_prev")) / F.col("_prev")).cast("double")
+    difference, before = (F.col("_exact") - F.col("_prev")).cast("double"), F.col("_prev").cast("double")
+    growth = F.when(before != 0, difference / before)
     return joined.select(
         "Region",
         "Year",
@@ -204,16 +205,16 @@ def churn_candidates(load: ExportLoad, silent_days: int = 180) -> DataFrame:
 
 
 def category_share_by_region(load: ExportLoad) -> DataFrame:
-    """Each category's share of its region's exact sales."""
+    """Each category's share of its region's exact sales, null in a region whose sales add up to 0."""
     per_name_cat = load.sales_lines.groupBy("name_key", "ProductCategory").agg(F.sum("amount").alias("_exact"))
     placed = per_name_cat.join(load.customer_resolution.select("name_key", "Region"), "name_key")
     cells = placed.groupBy("Region", "ProductCategory").agg(F.sum("_exact").alias("_exact"))
-    region_total = F.sum("_exact").over(Window.partitionBy("Region"))
+    region_total = F.sum("_exact").over(Window.partitionBy("Region")).cast("double")
     return cells.select(
         "Region",
         "ProductCategory",
         rounded(F.col("_exact"), 2).alias("Total"),
-        (F.col("_exact") / region_total).cast("double").alias("share"),
+        F.when(region_total != 0, F.col("_exact").cast("double") / region_total).alias("share"),
     ).orderBy("Region", F.desc("share"), "ProductCategory")
 
 
@@ -228,5 +229,5 @@ def daily_sales_moving_average(load: ExportLoad, days: int = 7) -> DataFrame:
     return daily.select(
         "OrderDate",
         rounded(F.col("_day"), 2).alias("day_total"),
-        (F.sum("_day").over(trailing) / F.lit(days)).cast("double").alias("avg_7d"),
+        (F.sum("_day").over(trailing).cast("double") / F.lit(days)).alias("avg_7d"),
     ).orderBy("OrderDate")

@@ -16,9 +16,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.analytics import customer_rfm
+from ledgerloom.plans.analytics import customer_rfm, last_order_date
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.plans.reports import consecutive_gaps, customer_order_dates
+from ledgerloom.session import reliable_checkpoint
 
 
 def customer_kmeans_segments(load: ExportLoad, k: int = 4, seed: int = 7) -> DataFrame:
@@ -33,6 +34,9 @@ def customer_kmeans_segments(load: ExportLoad, k: int = 4, seed: int = 7) -> Dat
         F.log1p("frequency").alias("_f"),
         F.log1p("monetary").alias("_m"),
     )
+    features = reliable_checkpoint(features)
+    if features.isEmpty():
+        return rfm.select("CustomerID", F.lit(0).alias("segment"), "recency_days", "frequency", "monetary")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
@@ -47,12 +51,19 @@ def customer_kmeans_segments(load: ExportLoad, k: int = 4, seed: int = 7) -> Dat
 
 
 def monthly_revenue_forecast(load: ExportLoad, horizon: int = 3) -> DataFrame:
-    """Per region, the trend-line forecast of the next ``horizon`` calendar months' sales."""
+    """Per region, the trend-line forecast of the next ``horizon`` calendar months' sales.
+
+    The history runs from a region's first sale to the last month in the data; months without sales count as 0.
+    """
     regions = load.customer_resolution.select("name_key", "Region")
     month_index = F.year("OrderDate") * 12 + F.month("OrderDate") - 1
     per_name = load.sales_lines.groupBy("name_key", month_index.alias("m")).agg(F.sum("amount").alias("_exact"))
     monthly = per_name.join(regions, "name_key").groupBy("Region", "m").agg(F.sum("_exact").cast("double").alias("total"))
-    last_month = monthly.agg(F.max("m")).first()[0]
+    monthly = reliable_checkpoint(monthly)
+    last_month = monthly.agg(F.max("m")).first()[0] or 0
+    spans = monthly.groupBy("Region").agg(F.min("m").alias("first"))
+    months = spans.select("Region", F.explode(F.sequence("first", F.lit(last_month))).alias("m"))
+    monthly = months.join(monthly, ["Region", "m"], "left").fillna(0.0, ["total"])
     fits = monthly.groupBy("Region").agg(
         F.regr_slope("total", "m").alias("slope"),
         F.regr_intercept("total", "m").alias("intercept"),
@@ -71,12 +82,16 @@ def monthly_revenue_forecast(load: ExportLoad, horizon: int = 3) -> DataFrame:
 
 
 def next_order_date_prediction(load: ExportLoad) -> DataFrame:
-    """Per customer with at least two order days: last order day plus its mean gap in days."""
+    """Per active customer with at least two order days: last order day plus its mean gap in days.
+
+    A customer is active while that day lies after the last date in the data.
+    """
     gaps = consecutive_gaps(customer_order_dates(load))
     stats = gaps.groupBy("name_key").agg(
         F.max("OrderDate").alias("last_order_date"), F.avg("gap").alias("mean_gap_days"), F.count("gap").alias("gaps")
     ).where(F.col("gaps") >= 1)
     predicted = F.date_add(F.col("last_order_date"), F.round("mean_gap_days").cast("int"))
-    return stats.join(load.customer_ids, "name_key").select(
+    active = stats.where(predicted > F.lit(last_order_date(load)))
+    return active.join(load.customer_ids, "name_key").select(
         "CustomerID", "last_order_date", F.round("mean_gap_days", 2).alias("mean_gap_days"), predicted.alias("predicted_next_order_date")
     ).orderBy("CustomerID")

@@ -281,10 +281,11 @@ class ExportLoad:
             F.max(F.struct("ProductUnitPrice", "ProductCategory")).alias("_best")
         )
         categories = self.category_resolution
-        return best.select(
+        resolved = best.select(
             "ProductName", F.col("_best.ProductUnitPrice").alias("ProductUnitPrice"),
             F.col("_best.ProductCategory").alias("ProductCategory"),
         ).join(categories, "ProductCategory")
+        return stage_table(resolved, "product-lookup")
 
     @cached_property
     def category_resolution(self) -> DataFrame:
@@ -306,7 +307,7 @@ class ExportLoad:
             F.max(F.struct("FirstName", "LastName", "Address", "City", "Country")).alias("_best")
         )
         flat = tuples.select("name_key", "_best.*")
-        return flat.join(self.country_region, "Country")
+        return stage_table(flat.join(self.country_region, "Country"), "customer-lookup")
 
     @cached_property
     def sales_lines(self) -> DataFrame:
@@ -314,8 +315,8 @@ class ExportLoad:
 
         Columns: file_name, line_no, position, name_key (the customer's lookup name),
         ProductName, ProductCategory, ProductUnitPrice, OrderDate, QuantityOrdered and the exact
-        decimal ``amount``. The product side is one row per product name, so adaptive
-        execution broadcasts it once its real size is known and small.
+        decimal ``amount``. The product side is a stored table of one row per product name: its
+        size is known when the join is planned, so a small one never moves the order lines.
         """
         lines = self.order_lines(["ProductName", "QuantityOrdered", "OrderDate"], keep=["name_key"])
         priced = lines.join(self.product_resolution, "ProductName")

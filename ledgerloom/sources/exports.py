@@ -18,15 +18,13 @@ from ledgerloom.schema import (
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Export lines (file_name, line_no, value) as stored Parquet, read with a declared schema.
 
-    Packed lines are wide (one holds a customer's whole week), so parsing is CPU-bound. When the
-    files give fewer scan splits than the cluster has cores, the lines are hash-spread over the
-    cores by (file_name, line_no); large inputs already have enough splits and are left as read.
+    Packed lines are wide (one holds a customer's whole week), so parsing is CPU-bound. Where the
+    files are too few to occupy the cluster, set ``spark.ledgerloom.spreadLines`` to a number of
+    partitions, and the lines are dealt over them first. Unset, lines are parsed where they are read.
     """
     lines = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores, "file_name", "line_no")
-    return lines
+    partitions = int(spark.conf.get("spark.ledgerloom.spreadLines", "0"))
+    return lines.repartition(partitions, "file_name", "line_no") if partitions else lines
 
 
 def read_export_manifest(spark: SparkSession, path: str) -> DataFrame:

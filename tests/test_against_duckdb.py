@@ -10,13 +10,13 @@ from ledgerloom import jobs
 from ledgerloom.plans.duckdb_statements import available, duckdb_sql
 
 # Jobs whose rows come back in no particular order.
-UNORDERED = {"append_export_batches", "empty_export_fields", "unknown_product_lines", "truncated_order_lists", "scan_packed_tsv", "fact_order_detail", "load_rejects", "map_region", "map_country", "map_customer", "map_product_category", "map_product"}
+UNORDERED = {"dim_region", "dim_country", "dim_customer", "dim_product_category", "dim_product", "append_export_batches", "empty_export_fields", "unknown_product_lines", "truncated_order_lists", "scan_packed_tsv", "fact_order_detail", "load_rejects", "map_region", "map_country", "map_customer", "map_product_category", "map_product"}
 INPUT_TABLES = ["export_lines", "export_manifest", "product_catalog"]
 
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return float(v)
     return v

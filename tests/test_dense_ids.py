@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerloom.operators.keys import arrival_ids, dense_ids, key_map
 
@@ -38,4 +37,3 @@ def test_key_map_keeps_highest_id(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k string")
     assert dense_ids(df, ["k"], "id").count() == 0
-    assert F is not None

@@ -29,8 +29,11 @@ def test_next_order_date_is_last_plus_mean_gap(load, fact):
     for r in fact:
         days[r.CustomerID].add(r.OrderDate)
     got = {r.CustomerID: r for r in forecasting.next_order_date_prediction(load).collect()}
-    want = {c for c, d in days.items() if len(d) >= 2}
-    assert set(got) == want
+    end = max(max(d) for d in days.values())
+    gap = {c: (max(d) - min(d)).days / (len(d) - 1) for c, d in days.items() if len(d) >= 2}
+    want = {c for c in got if c in gap}
+    assert set(got) == want and all(r.predicted_next_order_date > end for r in got.values())
+    assert {c for c in gap if max(days[c]) + timedelta(days=int(gap[c]) - 1) > end} <= want
     for c in want:
         d = sorted(days[c])
         mean = (d[-1] - d[0]).days / (len(d) - 1)
@@ -46,7 +49,8 @@ def test_forecast_extends_each_region_trend(load, fact):
     rows = forecasting.monthly_revenue_forecast(load, horizon=2).collect()
     assert {r.Region for r in rows} == {reg for reg, _ in monthly}
     for r in rows:
-        pts = sorted((m, v) for (reg, m), v in monthly.items() if reg == r.Region)
+        first = min(m for reg, m in monthly if reg == r.Region)
+        pts = [(m, monthly.get((r.Region, m), 0.0)) for m in range(first, last + 1)]
         m = r.Year * 12 + r.Month - 1
         assert last < m <= last + 2
         if len(pts) >= 2:
