@@ -1,72 +1,67 @@
-"""Token ids of whole texts by a byte-level BPE vocabulary, encoding each distinct word once per worker.
+"""Token ids of whole texts by a stored byte-level BPE vocabulary.
 
-The vocabulary's split pattern never joins characters across a space that stands between two
-visible characters, and merges never leave a split, so a text's ids are those of its words, each
-with the space before it, one after the other. Texts in which a space is followed by more white
-space are encoded whole.
+The vocabulary file is that of ``tokenizers``; ``tiktoken`` applies the same merges several times
+faster, but its time grows with the square of an unbroken run of letters or white space. Texts that
+may hold a long run are therefore encoded by ``tokenizers`` itself. Both give the same ids.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from functools import cache
 
 import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-#: Words remembered per worker, about 200 bytes each.
-MAX_WORDS = 400_000
-_WIDE_SPACE = re.compile(r" \s")
+#: Longest run of characters, visible or white space, that goes to the faster encoder.
+MAX_RUN = 2_000
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-class WordwiseEncoder:
-    """Encodes texts with the tokenizer stored at ``path``; strings of special tokens are plain text."""
+def _byte_of_character() -> dict[str, int]:
+    """Vocabulary files write printable Latin-1 bytes as themselves and the others, in order, from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+def may_hold_long_run(text: str) -> bool:
+    """False only if no word and no white space between words is longer than ``MAX_RUN``."""
+    if len(text) <= MAX_RUN:
+        return False
+    words = text.split()
+    spare = len(text) - len(" ".join(words))
+    return spare >= MAX_RUN or len(max(words, key=len)) > MAX_RUN
+
+
+class TextEncoder:
+    """Encodes texts with the vocabulary stored at ``path``; strings of special tokens are plain text."""
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {"": self._encode([" "])[0]}
-        vocabulary = self._tokenizer.get_vocab()
-        #: Bytes of text behind each id; the vocabulary writes every byte as one character.
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it; words are encoded in long lines and told apart by length."""
-        out = []
-        for start in range(0, len(words), 1000):
-            part = [f" {word}" for word in words[start : start + 1000]]
-            ids = self._encode(["".join(part)])[0]
-            upto = np.cumsum(self.n_bytes[np.frombuffer(ids, "<u4")])
-            ends = np.searchsorted(upto, np.cumsum([len(word.encode()) for word in part])) + 1
-            out += [ids[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-        return out
+        self._exact = Tokenizer.from_file(path)
+        self._exact.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        special = {token["content"] for token in stored["added_tokens"]}
+        byte = _byte_of_character()
+        ranks = {bytes(byte[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+        self._fast = Encoding("stored", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        #: Bytes of text behind each id.
+        self.n_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.n_bytes[list(ranks.values())] = [len(token) for token in ranks]
+
+    def encode_one(self, text: str) -> np.ndarray:
+        if may_hold_long_run(text):
+            return np.array(self._exact.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._fast.encode_to_numpy(text, disallowed_special=())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split = [[] if _WIDE_SPACE.search(text) else text.split(" ") for text in texts]
-        whole = [i for i, parts in enumerate(split) if not parts]
-        out: list[bytes] = [b""] * len(texts)
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
-            out[i] = ids
-        heads = self._encode([parts[0] if parts else "" for parts in split])
-        wanted = set().union(*(parts[1:] for parts in split))
-        if len(self._known) + len(wanted) > MAX_WORDS:
-            self._known = {"": self._encode([" "])[0]}
-        new = [word for word in wanted if word not in self._known]
-        self._known.update(zip(new, self._encode_words(new)))
-        known = self._known.__getitem__
-        for i, parts in enumerate(split):
-            if parts:
-                out[i] = heads[i] + b"".join(map(known, parts[1:]))
-        return [np.frombuffer(ids, "<u4") for ids in out]
+        """Unsigned 32-bit ids of each text."""
+        return [self.encode_one(text) for text in texts]
 
 
 @cache
-def encoder(path: str) -> WordwiseEncoder:
-    """The worker's encoder for ``path``; its words stay known from task to task."""
-    return WordwiseEncoder(path)
+def encoder(path: str) -> TextEncoder:
+    """The worker's encoder for ``path``, loaded once."""
+    return TextEncoder(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import best_term_search, sequence_packing, site_quality, source_mix, token_attribution, toxic_spans
+from ledgerloom.llm.token_ids import encoder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -130,6 +131,15 @@ def test_search_matches_full_sort(spark):
         assert [got[query][k + 1] for k in range(5)] == [(i, score[i]) for i in best]
 
 
+def test_ids_equal_those_of_the_stored_tokenizer():
+    # Made-up texts: mixed scripts and white space, a special token's string, runs too long for the faster encoder.
+    texts = ["", " a  b\n\n\tc ", "it's 12.5% \u00e9t\u00e9 \u4e16\u754c \U0001f600", "x<|endoftext|>y", "ab" * 3000, "a" + " " * 5000 + "b", "\x1c\x85 \u2003z"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.encode_special_tokens = True
+    want = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder(TOKENIZER).encode(texts)] == want
+
+
 def test_paragraph_tokens_add_up(spark):
     rows = token_attribution.paragraph_tokens(table(spark, ["one two\nthree\n\nfour", *ODD]), TOKENIZER).collect()
     first = [r for r in rows if r.doc_id == 0]
