@@ -10,8 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.plans import analytics, forecasting, incremental, incremental_compare, mining, publish, quality, reports
+from ledgerloom.plans import analytics, catalog_checks, forecasting, incremental, incremental_compare, mining, publish, quality, reports
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.session import ensure_checkpoint_dir
 from ledgerloom.sources import tables
@@ -97,8 +98,6 @@ def map_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_order_lines(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` order lines in arrival order (a spot-check limit, the point of the job)."""
-    from pyspark.sql import functions as F
-
     fact = load_exports(spark, data_dir).fact_order_detail
     return fact.where(F.col("OrderID") <= n).orderBy("OrderID")
 
@@ -306,6 +305,16 @@ def scan_csv_table(spark: SparkSession, data_dir: str, csv_dir: str | None = Non
     return tables.scan_csv_table(spark, path, "Name string, Total double")
 
 
+def strict_export_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load only the files whose products the catalog all lists; one row per file says what came of it."""
+    store = store_dir or f"{default_store_dir(spark)}-strict-{uuid.uuid4().hex}"
+    return catalog_checks.strict_load(load_exports(spark, data_dir), catalog(spark, data_dir), store)
+
+
+def list_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_checks.list_price_audit(load_exports(spark, data_dir), catalog(spark, data_dir))
+
+
 # ------------------------------------------------------------ estimates, samples and mining
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.approx_distinct_customers_by_month(load_exports(spark, data_dir))
@@ -336,10 +345,22 @@ def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------------- incremental load
-def append_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """OrderDetail after applying every export file in ascending name order to empty tables."""
-    fact = incremental.incremental_tables(load_exports(spark, data_dir))["OrderDetail"]
-    return fact.drop("file_name")
+def append_export_batches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply every export file, in ascending name order, to a store, and return its OrderDetail.
+
+    The store is new unless ``store_dir`` names one; a file that it already holds is refused.
+    """
+    store = incremental.IncrementalStore(spark, store_dir or f"{default_store_dir(spark)}-appended-{uuid.uuid4().hex}")
+    store.apply(read_export_lines(spark, export_lines_path(data_dir)))
+    return store.table("OrderDetail")
+
+
+def _resumable_store_dir(spark: SparkSession, lines: DataFrame) -> str:
+    """A folder in the warehouse that belongs to these very lines, so a later session finds it again."""
+    mark = F.xxhash64("file_name", "line_no", "value").cast("decimal(38,0)")
+    count, total = lines.agg(F.count("*"), F.coalesce(F.sum(mark), F.lit(0))).first()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/ledgerloom-resumable/{count}-{int(total) % 2**64:016x}"
 
 
 def resume_export_load(
@@ -347,11 +368,12 @@ def resume_export_load(
 ) -> DataFrame:
     """Apply the files in batches to a restartable store; per file, its OrderDetail id range.
 
-    A rerun against the same store skips committed files and redoes an unfinished batch.
+    A rerun against the same store skips committed files and redoes an unfinished batch. By default
+    every export has a store of its own, which a rerun finds by the content of the export. To add
+    new files to earlier ones, name the store.
     """
-    store_path = store_dir or f"{default_store_dir(spark)}-incremental-{uuid.uuid4().hex}"
-    store = incremental.IncrementalStore(spark, store_path)
     lines = read_export_lines(spark, export_lines_path(data_dir))
+    store = incremental.IncrementalStore(spark, store_dir or _resumable_store_dir(spark, lines))
     done = {r.file_name for r in store.log().select("file_name").collect()}
     pending = sorted(r.file_name for r in lines.select("file_name").distinct().collect() if r.file_name not in done)
     for start in range(0, len(pending), files_per_batch):
