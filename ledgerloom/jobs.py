@@ -16,7 +16,7 @@ from ledgerloom.plans import analytics, catalog_checks, forecasting, incremental
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.session import ensure_checkpoint_dir
 from ledgerloom.sources import tables
-from ledgerloom.sources.exports import read_export_lines, read_export_manifest, read_product_catalog
+from ledgerloom.sources.exports import read_export_lines, read_export_manifest, read_product_catalog, read_tsv_exports
 
 
 def export_lines_path(data_dir: str) -> str:
@@ -31,8 +31,8 @@ def catalog_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/product_catalog.parquet"
 
 
-def load_exports(spark: SparkSession, data_dir: str) -> ExportLoad:
-    return ExportLoad(read_export_lines(spark, export_lines_path(data_dir)))
+def load_exports(spark: SparkSession, data_dir: str, customers_only: bool = False) -> ExportLoad:
+    return ExportLoad(read_export_lines(spark, export_lines_path(data_dir)), customers_only=customers_only)
 
 
 def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +53,15 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).dim_region
+    return load_exports(spark, data_dir, customers_only=True).dim_region
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).dim_country
+    return load_exports(spark, data_dir, customers_only=True).dim_country
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).dim_customer
+    return load_exports(spark, data_dir, customers_only=True).dim_customer
 
 
 def dim_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +77,15 @@ def fact_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).map_region
+    return load_exports(spark, data_dir, customers_only=True).map_region
 
 
 def map_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).map_country
+    return load_exports(spark, data_dir, customers_only=True).map_country
 
 
 def map_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).map_customer
+    return load_exports(spark, data_dir, customers_only=True).map_customer
 
 
 def map_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,6 +272,23 @@ def refresh_reports(spark: SparkSession, data_dir: str, store_dir: str | None =
     return publish.refresh_reports(load_exports(spark, data_dir), store_dir or default_store_dir(spark))
 
 
+def stored_table_reports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish the six tables of one load, then store every report from those tables alone."""
+    store = store_dir or default_store_dir(spark)
+    publish.normalize_export(load_exports(spark, data_dir), store)
+    return publish.stored_table_reports(spark, store)
+
+
+def load_tsv_files(spark: SparkSession, tsv_dir: str, store_dir: str | None = None, named_by: str | None = None) -> DataFrame:
+    """Publish the six tables of a folder of raw tab-separated export files, and return OrderDetail.
+
+    ``named_by`` names the folder level that holds the file names, if the files themselves don't.
+    """
+    store = store_dir or f"{default_store_dir(spark)}-tsv-{uuid.uuid4().hex}"
+    publish.normalize_export(ExportLoad(read_tsv_exports(spark, tsv_dir, named_by)), store)
+    return publish.published_tables(spark, store)["OrderDetail"]
+
+
 # Revenue per region straight from the six stored tables, as a user would write it.
 REGION_REVENUE_SQL = """
 SELECT r.Region, ROUND(SUM(p.ProductUnitPrice * o.QuantityOrdered), 2) AS Total, COUNT(*) AS order_lines
@@ -341,7 +358,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
 
 
 def customer_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mining.customer_entity_resolution(load_exports(spark, data_dir))
+    return mining.customer_entity_resolution(load_exports(spark, data_dir, customers_only=True))
 
 
 # -------------------------------------------------------------------------- incremental load

@@ -122,10 +122,17 @@ def unnest_accepted(accepted: DataFrame) -> DataFrame:
 
 
 class ExportLoad:
-    """Normalized sales model of a DataFrame of export lines (file_name, line_no, value)."""
+    """Normalized sales model of a DataFrame of export lines (file_name, line_no, value).
 
-    def __init__(self, lines: DataFrame, num_buckets: int | None = None):
+    Set ``customers_only`` where nothing but the fields of customers is read: one narrow row per
+    accepted line is then stored, and no order line.
+    """
+
+    arrival_order = ["file_name", "line_no", "position"]
+
+    def __init__(self, lines: DataFrame, num_buckets: int | None = None, customers_only: bool = False):
         self.lines = lines
+        self.customers_only = customers_only
         self.spark = lines.sparkSession
         self.num_buckets = num_buckets
 
@@ -165,9 +172,9 @@ class ExportLoad:
     @cached_property
     def accepted(self) -> DataFrame:
         """One row per accepted line: file_name, line_no, n_kept and the line's scalar fields."""
-        return self.staged.where(F.col("position") == 1).select(
-            "file_name", "line_no", "n_kept", "name_key", "FirstName", "LastName", "Address", "City", "Country", "Region"
-        )
+        if self.customers_only:
+            return stage_table(self.accepted_raw.select("file_name", "line_no", *LINE_FIELDS), "accepted-lines")
+        return self.staged.where(F.col("position") == 1).select("file_name", "line_no", *LINE_FIELDS)
 
     def order_lines(self, fields: list[str], keep: list[str] | None = None) -> DataFrame:
         """One row per kept order line of the accepted lines, with the requested list fields.

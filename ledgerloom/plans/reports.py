@@ -138,11 +138,7 @@ def default_customer_name(load: ExportLoad) -> DataFrame:
 
 
 def customer_order_lines(load: ExportLoad, customer_name: str) -> DataFrame:
-    """Every fact row of one named customer in arrival (OrderID) order, with line totals.
-
-    The name filter is applied to the packed lines before unnesting, so only that customer's
-    lines are exploded and priced.
-    """
+    """Every fact row of one named customer in arrival (OrderID) order, with line totals."""
     mine = load.sales_lines.where(F.col("name_key") == F.lit(customer_name))
     return mine.select(
         F.lit(customer_name).alias("Name"),
@@ -151,10 +147,8 @@ def customer_order_lines(load: ExportLoad, customer_name: str) -> DataFrame:
         F.col("ProductUnitPrice").cast("double").alias("ProductUnitPrice"),
         "QuantityOrdered",
         rounded(F.col("amount"), 2).alias("Total"),
-        "file_name",
-        "line_no",
-        "position",
-    ).orderBy("file_name", "line_no", "position").drop("file_name", "line_no", "position")
+        *load.arrival_order,
+    ).orderBy(*load.arrival_order).drop(*load.arrival_order)
 
 
 def customer_total(load: ExportLoad, customer_name: str) -> DataFrame:

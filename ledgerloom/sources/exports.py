@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.reshape import evaluate_once
@@ -13,6 +13,7 @@ from ledgerloom.schema import (
     EXPORT_MANIFEST_SCHEMA,
     PRODUCT_CATALOG_SCHEMA,
 )
+from ledgerloom.session import stage_table
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +28,33 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.repartition(partitions, "file_name", "line_no") if partitions else lines
 
 
+def read_tsv_exports(spark: SparkSession, path: str, named_by: str | None = None) -> DataFrame:
+    """Export lines (file_name, line_no, value) of raw tab-separated UTF-8 files.
+
+    Only a line feed ends a line; quotes, backslashes and carriage returns are part of it. A large
+    file is read in several splits. Lines are counted within their split, and the sizes of the splits
+    before it (one row each) complete their number, so it does not depend on how files are divided.
+    A file is called by its own name, or by the folder level ``named_by`` (``file_name=a.tsv/part-0``).
+    """
+    reader = spark.read.option("lineSep", "\n")
+    if named_by:
+        reader = reader.schema(f"value string, `{named_by}` string")
+    text = reader.text(path).select(
+        F.col(named_by or "_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"),
+        "value",
+    )
+    text = stage_table(text, "raw-lines")
+    splits = text.groupBy("_path", "_start").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    splits = stage_table(splits.select("_path", "_start", (before - F.col("_first") + 1).alias("_shift")), "splits")
+    line_no = (F.col("_at") + F.col("_shift")).cast(EXPORT_LINES_SCHEMA["line_no"].dataType)
+    return text.join(splits, ["_path", "_start"]).select("file_name", line_no.alias("line_no"), "value")
+
+
 def read_export_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPORT_MANIFEST_SCHEMA).parquet(path)
 
