@@ -116,6 +116,24 @@ def test_shared_passages_are_found_where_they_stand(spark):
     assert paragraph_dedup.shared_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_shared_passages_are_found_inside_lines(spark):
+    rng = random.Random(6)
+    run, part = prose(rng, 55), prose(rng, 20)
+    texts = [f"{prose(rng, 37 + 9 * i)} {run} {prose(rng, 60)}" for i in range(4)]
+    texts += [f"{prose(rng, 70)}\n{part}\n{prose(rng, 80 + i)}" for i in range(2)]
+    long_run = prose(rng, 300).split()
+    cuts = [(100, 160), (0, 300), (40, 300)]  # the first document has only the middle of what the others share
+    texts += [f"{prose(rng, 30)} {' '.join(long_run[a:b])} {prose(rng, 30)}" for a, b in cuts]
+    got = paragraph_dedup.shared_passages(spark.createDataFrame([(i, t, "en", 1) for i, t in enumerate(texts)], DOCS)).collect()
+    cut = {i: [(texts[i][r.start : r.stop], r.kept) for r in got if r.doc_id == i] for i in range(len(texts))}
+    assert [cut[i] for i in range(4)] == [[(run, i == 0)] for i in range(4)]
+    assert [cut[i] for i in (4, 5)] == [[(part, True)], [(part, False)]]
+    assert len({r.cluster_id for r in got if r.doc_id < 4}) == 1
+    given_up = {texts[8].index(t) + k for t, kept in cut[8] if not kept for k in range(len(t))}
+    shared = " ".join(long_run[40:])
+    assert given_up == set(range(texts[8].index(shared), texts[8].index(shared) + len(shared)))
+
+
 @pytest.mark.parametrize("block", [8192, 16])
 def test_vector_links_match_brute_force(spark, block):
     rng = np.random.default_rng(5)
