@@ -1,10 +1,12 @@
-"""From banded signatures to verified links: the shared second half of near-duplicate searches.
+"""From banded signatures to exact links: the shared second half of near-duplicate searches.
 
 A signature is ``k`` 16-bit values, four to a bigint, that agree between two sets in about the share of places that
 the sets have in common. Units whose values agree over a whole band meet in a bucket. In a bucket
 of any size the closest pairs that connect it are kept (a maximum spanning forest by estimated
-similarity), so a bucket of n units yields fewer than n pairs, not n squared, and no group of
-similar units falls apart. An exact comparison of the texts then confirms or drops each pair.
+similarity), so a bucket of n units yields fewer than n pairs, not n squared. What these pairs
+connect is a group: two units that may be similar are never in different groups. Within a group the
+texts are compared exactly, each linked unit with all that are not linked yet, so a unit finds its
+partner whichever pair the estimate preferred.
 """
 
 from __future__ import annotations
@@ -13,14 +15,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrow_groups import group_edges, whole_groups
-from ledgerloom.llm.text_arrays import cells, mix, shingles, text_bytes, words
+from ledgerloom.llm.text_arrays import SLICE_BYTES, cells, mix, shingles, slices, text_bytes, words
+from ledgerloom.operators.components import connected_components
 from ledgerloom.session import stage_table
 
 BLOCK = 4096
+#: Text of a block; a task holds two.
+BLOCK_BYTES = 16 << 20
 
 
 def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -106,42 +112,101 @@ def candidate_pairs(sketches: DataFrame, floor: float, block: int = BLOCK) -> Da
     )
 
 
-def jaccard(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
-    """Exact weighted Jaccard similarity of each pair of texts over runs of ``size`` words."""
-    sides = []
-    for texts in (left, right):
-        found = words(*text_bytes(texts))
-        sides.append(cells(*shingles(found.hash, found.row, size)))
-    n = len(left)
-    (row_a, a), (row_b, b) = sides
-    key_a, key_b = ((r.astype(np.uint64) << np.uint64(44)) | (h >> np.uint64(20)) for r, h in sides)
-    both = np.intersect1d(key_a, key_b, assume_unique=True)
-    common = np.bincount((both >> np.uint64(44)).astype(np.int64), minlength=n)
-    total = np.bincount(row_a, minlength=n) + np.bincount(row_b, minlength=n) - common
-    return common / np.maximum(total, 1)
+def _entries(place: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all cells of ``units`` on end, and the offsets between the units."""
+    size = place[units + 1] - place[units]
+    at = np.r_[0, np.cumsum(size)]
+    return np.arange(at[-1]) + np.repeat(place[units] - at[:-1], size), at
 
 
-def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose ``texts`` (id, text) have a word-shingle similarity of ``threshold`` or more."""
+def exact_forest(group: np.ndarray, row: np.ndarray, cell: np.ndarray, signatures: np.ndarray, threshold: float, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i, j) that connect all units of a ``group`` with a Jaccard similarity of ``threshold`` or more.
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                keep = jaccard(part["text_a"], part["text_b"], size) >= threshold
-                yield part.select(["a", "b"]).filter(pa.array(keep))
+    ``group`` is sorted and has one value per unit; (row, cell) are the cells of the units, sorted by
+    row. Units whose signatures agree in less than ``floor`` of places are not similar. In each step one unit of every group is compared with those that no pair has reached, units
+    already reached first. So no two units are compared twice, and n units that hang together
+    take few steps.
+    """
+    n = len(group)
+    place = np.r_[0, np.cumsum(np.bincount(row, minlength=n))]
+    weight = np.diff(place)
+    _, number = np.unique(mix(cell ^ mix(group[row].view(np.uint64))), return_inverse=True)
+    marked = np.zeros(len(number) + 1, bool)
+    state = np.ones(n, np.int64)  # 0: reached, 1: not reached, 2: compared with the rest
+    left, right, live = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.arange(n)
+    while len(live):
+        edges = np.flatnonzero(np.r_[True, group[live][1:] != group[live][:-1]])
+        sizes = np.diff(np.r_[edges, len(live)])
+        pivot = np.minimum.reduceat(state[live] * n + live, edges) % n
+        state[pivot] = 2
+        waiting = state[live] == 1
+        unit, other = live[waiting], np.repeat(pivot, sizes)[waiting]
+        close = np.count_nonzero(signatures[unit] == signatures[other], axis=1) >= floor * signatures.shape[1]
+        unit, other = unit[close], other[close]
+        own = number[_entries(place, np.unique(other))[0]]
+        marked[own] = True
+        entries, at = _entries(place, unit)
+        common = np.diff(np.r_[0, np.cumsum(marked[number[entries]])][at])
+        marked[own] = False
+        alike = common >= threshold * np.maximum(weight[unit] + weight[other] - common, 1)
+        left.append(other[alike])
+        right.append(unit[alike])
+        state[unit[alike]] = 0
+        more = np.add.reduceat((state[live] == 1).astype(np.int64), edges) > 0
+        live = live[np.repeat(more, sizes) & (state[live] != 2)]
+    return np.concatenate(left), np.concatenate(right)
+
+
+def exact_links(members: DataFrame, threshold: float, size: int, floor: float, block: int = BLOCK, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Links (a, b) that connect the similar units of each group of ``members`` (id, text, signature, group).
+
+    Similar means a weighted Jaccard similarity of ``threshold`` or more over runs of ``size`` words.
+    A group above ``block`` units or ``block_bytes`` is dealt over blocks, and every two blocks are
+    compared in a task of their own.
+    """
+    keys = ["group", "block_a", "block_b"]
 
-    sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    sides = sides.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, keys):
+            edges = group_edges(table, keys)
+            at = np.r_[0, np.cumsum(pc.binary_length(table["text"]).fill_null(0).to_numpy())][edges]
+            first = 0
+            while first < len(edges) - 1:  # some whole groups at a time
+                last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
+                part = table.slice(edges[first], edges[last] - edges[first])
+                rows, found, done = [], [], 0
+                for texts in slices(part.to_batches(), "text"):
+                    word = words(*text_bytes(texts["text"]))
+                    row, cell = cells(*shingles(word.hash, word.row, size))
+                    rows.append(row + done)
+                    found.append(cell)
+                    done += texts.num_rows
+                group = np.repeat(np.arange(last - first), np.diff(edges[first : last + 1]))
+                signatures = part["signature"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(group), -1)
+                i, j = exact_forest(group, np.concatenate(rows), np.concatenate(found), signatures, threshold, floor)
+                ids = part["id"].to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], ["a", "b"])
+                first = last
+
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    spread = F.ceil(F.greatest(F.col("n") / block, F.col("bytes") / block_bytes)).cast("int")
+    large = sizes.withColumn("spread", spread).where("spread > 1").select("group", "spread")
+    dealt = members.join(large, "group", "left").withColumn("spread", F.coalesce("spread", F.lit(1)))
+    dealt = (
+        dealt.withColumn("own", F.pmod(F.xxhash64("id"), F.col("spread")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)))
+        .where((F.col("spread") == 1) | (F.col("own") != F.col("other")))
+        .select("id", "text", "signature", "group", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
+    )
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
 
 
 def links(sketches: DataFrame, texts: Callable[[DataFrame], DataFrame], threshold: float, size: int, floor: float) -> DataFrame:
-    """Verified links (a, b) between near-equal units.
+    """Exact links (a, b) that connect near-equal units.
 
     ``sketches`` has id, bands and signature; ``texts`` gives (id, text) for a table of ids.
     """
     pairs = stage_table(candidate_pairs(sketches, floor), "pairs")
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    own = stage_table(texts(ids), "pair-texts")
-    return stage_table(verified_links(pairs, own, threshold, size), "links")
+    groups = stage_table(connected_components(pairs, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("group")), "groups")
+    members = texts(groups.select("id")).join(groups, "id").join(sketches.select("id", "signature"), "id")
+    return stage_table(exact_links(stage_table(members, "group-texts"), threshold, size, floor), "links")

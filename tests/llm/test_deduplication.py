@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import banded_links, paragraph_dedup
 from ledgerloom.llm.dart_minhash import keep_one_of_each_class, near_duplicate_classes
@@ -68,6 +69,27 @@ def test_large_buckets_are_compared_block_by_block(spark):
     assert reached == set(range(40)) and len(pairs) < 40 * 39 / 2 and text
 
 
+def test_edited_copies_stay_with_their_original(spark):
+    rng = random.Random(7)
+    original = prose(rng, 104)  # 100 runs of five words
+    texts = [original]
+    for _ in range(150):  # two edits each: 0.82 like the original, below 0.8 like most of each other
+        words = original.split()
+        for at in (rng.randint(5, 45), rng.randint(55, 98)):
+            words[at] = prose(rng, 1) + "x"
+        texts.append(" ".join(words))
+    signature = [[1, 2, 3, 4]] * len(texts)  # the estimate cannot tell them apart
+    rows = [(i + 1 if i else 1000, [5], s) for i, s in enumerate(signature)]
+    sketches = spark.createDataFrame(rows, "id long, bands array<long>, signature array<long>")
+    table = spark.createDataFrame([(r[0], t) for r, t in zip(rows, texts)], "id long, text string")
+    found = banded_links.links(sketches, lambda ids: table.join(ids, "id", "left_semi"), 0.8, 5, 0.5)
+    linked = {x for r in found.collect() for x in r}
+    assert linked == {r[0] for r in rows} and found.count() == len(rows) - 1
+    members = table.join(sketches, "id").withColumn("group", F.lit(1).cast("long"))
+    blocks = banded_links.exact_links(members, 0.8, 5, 0.5, block=40).collect()
+    assert {x for r in blocks for x in r} == linked
+
+
 def brute_force_cut(texts):
     seen = {}
     for text in texts.values():
