@@ -2,7 +2,8 @@
 
 Toxic documents go, one document of each near-duplicate group stays, passages that still repeat are
 cut out, sources are mixed to their target weights, and what is left is packed into sequences of
-1024 tokens. Each stage reads all that the one before it kept.
+1024 tokens. Each stage reads all that the one before it kept. Rows are told apart by a key that the
+first stage stores with them, so rows without an id and repeated rows are treated like all others.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm.dart_minhash import keep_one_of_each_class
 from ledgerloom.llm.repeated_passages import documents_without_repeats
@@ -18,21 +20,24 @@ from ledgerloom.llm.source_mix import mixed_documents
 from ledgerloom.llm.toxic_spans import documents_not_toxic
 from ledgerloom.session import stage_table
 
+ROW_KEY = "row_key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return documents_not_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    kept = documents_not_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return kept.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_one_of_each_class(docs)
+    return keep_one_of_each_class(docs, ROW_KEY)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return documents_without_repeats(docs)
+    return documents_without_repeats(docs, ROW_KEY)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixed_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return mixed_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), ROW_KEY)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

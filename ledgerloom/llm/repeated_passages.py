@@ -239,10 +239,13 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def documents_without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``; every row stays, and ``n_chars`` is brought up to date."""
-    cut = cut_repeated_passages(docs, whole_characters=True).select(F.col("doc_id").alias("_id"), F.decode("kept", "UTF-8").alias("text"))
-    out = docs.drop("text").join(cut, F.col("doc_id") == F.col("_id"))
+def documents_without_repeats(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``; every row stays, and ``n_chars`` is brought up to date.
+
+    ``id_col`` must be unique and not null.
+    """
+    cut = cut_repeated_passages(docs, id_col, whole_characters=True).select(F.col(id_col).alias("_id"), F.decode("kept", "UTF-8").alias("text"))
+    out = docs.drop("text").join(cut, F.col(id_col) == F.col("_id"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)

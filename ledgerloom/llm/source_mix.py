@@ -51,15 +51,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
     return rows.withColumn("target", target).select("source", "source_size", "target")
 
 
-def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 17, by: str = "id") -> DataFrame:
     """How many words of each document the mix takes: (id, source, size, source_size, target, taken).
 
     ``docs`` has id, source, size and quality, a positive weight (null or not positive counts as
     very small). ``taken`` counts complete epochs and the share in the last, partial epoch; the
     document on which a target runs out is taken in part, so each source meets its target to the
-    word. Empty documents take 0. The keys depend on the id and seed alone, so reruns agree.
+    word. Empty documents take 0. The keys depend on the column ``by`` and the seed alone, so reruns agree.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11).cast("double") + 0.5) * F.lit(2.0**-53)
+    uniform = (F.shiftrightunsigned(F.xxhash64(by, F.lit(seed)), 11).cast("double") + 0.5) * F.lit(2.0**-53)
     quality = F.greatest(F.coalesce(F.col("quality").cast("double"), F.lit(0.0)), F.lit(1e-6))
     keyed = docs.withColumn("key", -F.log(uniform) / quality)
     keyed = keyed.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int"))
@@ -95,11 +95,11 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     )
 
 
-def _weighed(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    quality = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max("quality").alias("label"))
-    sized = docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
+def _weighed(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    quality = labels.groupBy("doc_id").agg(F.max("quality").alias("label"))
+    sized = docs.select(F.col(id_col).alias("id"), "doc_id", F.coalesce("doc_id", id_col).alias("drawn_by"), "source", word_count(F.col("text")).alias("size"))
     weight = F.when(F.col("label") == 1, GOOD).when(F.col("label") == 0, BAD).otherwise(UNKNOWN)
-    return sized.join(quality, "id", "left").select("id", "source", "size", weight.alias("quality"))
+    return sized.join(quality, "doc_id", "left").select("id", "drawn_by", "source", "size", weight.alias("quality"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,19 +109,19 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
-def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The mixed corpus itself: ``docs`` repeated for each epoch, the last copy cut where a target ends.
 
     Other columns are passed on, and ``n_chars`` is brought up to date. Documents without words
-    weigh nothing and stay once. Ids must be unique.
+    weigh nothing and stay once. ``id_col`` must be unique.
     """
-    mixed = mix_sources(_weighed(docs, labels)).select(F.col("id").alias("_id"), F.col("size").alias("_size"), "taken")
+    mixed = mix_sources(_weighed(docs, labels, id_col), by="drawn_by").select(F.col("id").alias("_id"), F.col("size").alias("_size"), "taken")
     full = F.when(F.col("_size") > 0, F.floor(F.col("taken") / F.col("_size"))).otherwise(1)
     part = F.when(F.col("_size") > 0, F.col("taken") % F.col("_size")).otherwise(0).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), full.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
     chunks = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     cut = F.when(F.col("_words") > 0, F.array_join(F.slice(chunks, F.lit(1), F.greatest("_words", F.lit(1))), "")).otherwise(F.col("text"))
-    out = docs.join(mixed, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_words", F.explode(copies)).withColumn("text", cut)
+    out = docs.join(mixed, F.col(id_col).eqNullSafe(F.col("_id"))).withColumn("_words", F.explode(copies)).withColumn("text", cut)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_words") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)

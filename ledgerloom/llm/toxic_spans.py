@@ -288,5 +288,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_not_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that score 0.5 or more; all others stay unchanged."""
-    scored = score_documents(docs, learn_from_labels(docs, labels))
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64("text")  # the score depends on the text alone, and ids may be null
+    scored = score_documents(docs.select(key.alias("doc_id"), "text"), learn_from_labels(docs, labels))
+    toxic = scored.where("predicted = 1").select(F.col("doc_id").alias("_key"))
+    return docs.withColumn("_key", key).join(toxic, "_key", "left_anti").select(docs.columns)
