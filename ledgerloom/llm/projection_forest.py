@@ -134,12 +134,19 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.c_[vectors, np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(1)))] / longest
 
 
-def best_of_leaf(query: np.ndarray, own: int, ids: np.ndarray, rows: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` rows with the highest exact scores, ties to the smaller id, chosen by their ``rough`` scores."""
-    others = np.flatnonzero(ids != own)
+def score_to_beat(scores: np.ndarray, k: int) -> float:
+    """The ``k``-th highest of scores that a search is sure to meet, less what rounding may add."""
+    if len(scores) < k:
+        return -np.inf
+    edge = np.partition(scores, -k)[-k]
+    return edge - 1e-9 * (1 + abs(edge))
+
+
+def best_of_leaf(query: np.ndarray, own: int, floor: float, ids: np.ndarray, rows: np.ndarray, rough: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` rows with the highest exact scores from ``floor`` up, ties to the smaller id, chosen by ``rough`` scores."""
+    others = np.flatnonzero((ids != own) & (rough >= floor))
     if len(others) > k:  # rough scores may be off in the last digits, so near ties are scored too
-        edge = np.partition(rough[others], -k)[-k]
-        others = others[rough[others] >= edge - 1e-9 * (1 + abs(edge))]
+        others = others[rough[others] >= score_to_beat(rough[others], k)]
     score = (rows[others] * query).sum(axis=1)
     top = np.lexsort((ids[others], -score))[:k]
     return ids[others][top], score[top]
@@ -153,13 +160,15 @@ def _rank_leaves(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             edges = group_edges(table, keys)
             for start, stop in zip(edges[:-1], edges[1:]):
                 part = table.slice(start, stop - start)
-                asks, ids = part["asks"].to_numpy(), part["id"].to_numpy()
+                asks, ids, floors = (part[name].to_numpy() for name in ("asks", "id", "floor"))
                 vectors = _dense(part["vector"].combine_chunks())
                 held, rows = ids[~asks], vectors[~asks]
                 found = [
-                    (own, *best_of_leaf(query, own, held, rows, rough, k))
+                    (own, *best_of_leaf(query, own, floor, held, rows, rough, k))
                     for at in range(0, int(asks.sum()), 128)
-                    for own, query, rough in zip(ids[asks][at : at + 128], vectors[asks][at : at + 128], vectors[asks][at : at + 128] @ rows.T)
+                    for own, floor, query, rough in zip(
+                        ids[asks][at : at + 128], floors[asks][at : at + 128], vectors[asks][at : at + 128], vectors[asks][at : at + 128] @ rows.T
+                    )
                 ]
                 if found:
                     names = np.repeat([x[0] for x in found], [len(x[1]) for x in found]).astype(np.int64)
@@ -198,7 +207,9 @@ def nearest_neighbours(rows: DataFrame, is_query: str, k: int) -> DataFrame:
     if not count:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
 
-    sample = _lifted(_dense(indexed.orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()["vector"].combine_chunks()), longest)
+    drawn = indexed.orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
+    sampled, sampled_ids = _dense(drawn["vector"].combine_chunks()), drawn["id"].to_numpy()
+    sample = _lifted(sampled, longest)
     depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(count / LEAF)))))
     forest = grow(sample, depth)
     forest = forest._replace(share=measured_share(sample, forest, k))
@@ -215,15 +226,21 @@ def nearest_neighbours(rows: DataFrame, is_query: str, k: int) -> DataFrame:
     for leaf, n in counts.toPandas().itertuples(index=False):  # one row per leaf, which the depth bounds
         sizes[leaf] = n
     forest = forest._replace(sizes=sizes.reshape(forest.sizes.shape))
+    sampled_leaves = leaves_of(sample, forest)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _dense(batch["vector"])
             lifted = np.c_[vectors, np.zeros(len(vectors))] / np.linalg.norm(vectors, axis=1, keepdims=True)
             chosen = [leaves_to_search(query, forest, k + 1) for query in lifted]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.list_(pa.int32()))], ["id", "vector", "leaves"])
-
-    asked = stage_table(rows.where(is_query).mapInArrow(route, placed), "leaves-to-search").withColumn("leaf", F.explode("leaves"))
+            floors = []  # what sampled rows in these leaves score already, so that leaves need not return less
+            for own, query, leaves in zip(batch["id"].to_pylist(), vectors, chosen):
+                met = np.isin(sampled_leaves, leaves, kind="table").any(axis=1) & (sampled_ids != own)
+                floors.append(score_to_beat(sampled[met] @ query, k))
+            columns = [*batch.columns, pa.array(chosen, pa.list_(pa.int32())), pa.array(floors, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "leaves", "floor"])
+
+    asked = stage_table(rows.where(is_query).mapInArrow(route, placed + ", floor double"), "leaves-to-search").withColumn("leaf", F.explode("leaves"))
     blocks = counts.select("leaf", F.ceil(F.col("n") / ROW_BLOCK).cast("int").alias("row_blocks")).join(
         asked.groupBy("leaf").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("query_blocks")), "leaf"
     )
@@ -232,9 +249,9 @@ def nearest_neighbours(rows: DataFrame, is_query: str, k: int) -> DataFrame:
     def dealt(table: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str, asks: bool) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), own_blocks).cast("int").alias(own)
         every = F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)).alias(other)
-        return table.join(blocks, "leaf").select("leaf", "id", "vector", F.lit(asks).alias("asks"), block, every)
+        return table.join(blocks, "leaf").select("leaf", "id", "vector", "floor", F.lit(asks).alias("asks"), block, every)
 
-    met = dealt(held, "rows", "row_blocks", "queries", "query_blocks", False).unionByName(dealt(asked, "queries", "query_blocks", "rows", "row_blocks", True))
+    met = dealt(held.withColumn("floor", F.lit(0.0)), "rows", "row_blocks", "queries", "query_blocks", False).unionByName(dealt(asked, "queries", "query_blocks", "rows", "row_blocks", True))
     met = met.repartition("leaf", "rows", "queries").sortWithinPartitions("leaf", "rows", "queries")
     found = met.mapInArrow(_rank_leaves(k), "query_id long, id long, score double")
     # A row met in several trees has one score, so it takes one place and is then kept once.
