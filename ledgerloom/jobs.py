@@ -12,7 +12,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import analytics, catalog_checks, forecasting, incremental, incremental_compare, mining, publish, quality, reports
+from ledgerloom.plans import (
+    analytics,
+    catalog_checks,
+    corrections,
+    forecasting,
+    incremental,
+    incremental_compare,
+    mining,
+    publish,
+    quality,
+    reconcile,
+    reports,
+)
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.session import ensure_checkpoint_dir
 from ledgerloom.sources import tables
@@ -31,8 +43,14 @@ def catalog_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/product_catalog.parquet"
 
 
-def load_exports(spark: SparkSession, data_dir: str, customers_only: bool = False) -> ExportLoad:
-    return ExportLoad(read_export_lines(spark, export_lines_path(data_dir)), customers_only=customers_only)
+def load_exports(spark: SparkSession, data_dir: str, **stored: bool) -> ExportLoad:
+    """The load of the folder's exports; ``stored`` says what to keep of them (see ``ExportLoad``)."""
+    return ExportLoad(read_export_lines(spark, export_lines_path(data_dir)), **stored)
+
+
+def redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of corrected files that are still to take the place of earlier ones."""
+    return read_export_lines(spark, f"{data_dir.rstrip('/')}/export_redeliveries.parquet")
 
 
 def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +91,7 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_exports(spark, data_dir).fact_order_detail
+    return load_exports(spark, data_dir, in_order=True).fact_order_detail
 
 
 def map_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +116,7 @@ def map_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_order_lines(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` order lines in arrival order (a spot-check limit, the point of the job)."""
-    fact = load_exports(spark, data_dir).fact_order_detail
-    return fact.where(F.col("OrderID") <= n).orderBy("OrderID")
+    return load_exports(spark, data_dir, packed=True).first_order_details(n).orderBy("OrderID")
 
 
 # ----------------------------------------------------------------------------------- reports
@@ -109,13 +126,13 @@ def _default_name(load: ExportLoad) -> str:
 
 
 def customer_order_lines(spark: SparkSession, data_dir: str, customer_name: str | None = None) -> DataFrame:
-    load = load_exports(spark, data_dir)
+    load = load_exports(spark, data_dir, packed=True)
     name = customer_name if customer_name is not None else _default_name(load)
     return reports.customer_order_lines(load, name)
 
 
 def customer_total(spark: SparkSession, data_dir: str, customer_name: str | None = None) -> DataFrame:
-    load = load_exports(spark, data_dir)
+    load = load_exports(spark, data_dir, packed=True)
     name = customer_name if customer_name is not None else _default_name(load)
     return reports.customer_total(load, name)
 
@@ -265,17 +282,17 @@ def default_store_dir(spark: SparkSession) -> str:
 
 
 def normalize_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    return publish.normalize_export(load_exports(spark, data_dir), store_dir or default_store_dir(spark))
+    return publish.normalize_export(load_exports(spark, data_dir, in_order=True), store_dir or default_store_dir(spark))
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    return publish.refresh_reports(load_exports(spark, data_dir), store_dir or default_store_dir(spark))
+    return publish.refresh_reports(load_exports(spark, data_dir, in_order=True), store_dir or default_store_dir(spark))
 
 
 def stored_table_reports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the six tables of one load, then store every report from those tables alone."""
     store = store_dir or default_store_dir(spark)
-    publish.normalize_export(load_exports(spark, data_dir), store)
+    publish.normalize_export(load_exports(spark, data_dir, in_order=True), store)
     return publish.stored_table_reports(spark, store)
 
 
@@ -285,7 +302,7 @@ def load_tsv_files(spark: SparkSession, tsv_dir: str, store_dir: str | None = No
     ``named_by`` names the folder level that holds the file names, if the files themselves don't.
     """
     store = store_dir or f"{default_store_dir(spark)}-tsv-{uuid.uuid4().hex}"
-    publish.normalize_export(ExportLoad(read_tsv_exports(spark, tsv_dir, named_by)), store)
+    publish.normalize_export(ExportLoad(read_tsv_exports(spark, tsv_dir, named_by), in_order=True), store)
     return publish.published_tables(spark, store)["OrderDetail"]
 
 
@@ -307,7 +324,7 @@ def sql_over_tables(
 ) -> DataFrame:
     """Load and publish the tables, register them under their names, and run ``statement``."""
     store = store_dir or default_store_dir(spark)
-    publish.normalize_export(load_exports(spark, data_dir), store)
+    publish.normalize_export(load_exports(spark, data_dir, in_order=True), store)
     return tables.sql_over_tables(spark, publish.published_tables(spark, store), statement)
 
 
@@ -346,7 +363,7 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_order_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return mining.sample_order_lines(load_exports(spark, data_dir), fraction, seed)
+    return mining.sample_order_lines(load_exports(spark, data_dir, in_order=True), fraction, seed)
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 20) -> DataFrame:
@@ -396,16 +413,49 @@ def resume_export_load(
     for start in range(0, len(pending), files_per_batch):
         batch = pending[start : start + files_per_batch]
         store.apply(lines.where(lines.file_name.isin(batch)))
-    return store.log().drop("attempt").orderBy("file_name")
+    return store.log().select("file_name", "order_lines", "first_order_id", "last_order_id").orderBy("file_name")
 
 
 def compare_full_and_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose resolved product price differs between the full and incremental loads."""
-    load = load_exports(spark, data_dir)
+    load = load_exports(spark, data_dir, in_order=True)
     inc = incremental.incremental_tables(load)
     return incremental_compare.price_differences(load.fact_order_detail, load.dim_product, inc["OrderDetail"], inc["Product"])
 
 
+# --------------------------------------------------------------------- corrected deliveries
+def apply_redeliveries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Put corrected files in the place of their first deliveries, and return OrderDetail as it is then.
+
+    A store that is new, as it is unless ``store_dir`` names one, first takes the full load of the exports.
+    """
+    store = corrections.CorrectedStore(spark, store_dir or f"{default_store_dir(spark)}-corrected-{uuid.uuid4().hex}")
+    if store.log().isEmpty():
+        store.start(load_exports(spark, data_dir, in_order=True))
+    store.replace(redeliveries(spark, data_dir))
+    return store.table("OrderDetail")
+
+
+def maintain_sales_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Customer, country and region totals after every file, the exports first and then the corrected files."""
+    store = corrections.SalesTotals(spark, store_dir or f"{default_store_dir(spark)}-totals-{uuid.uuid4().hex}")
+    store.apply(read_export_lines(spark, export_lines_path(data_dir)))
+    store.replace(redeliveries(spark, data_dir))
+    return store.history()
+
+
+def export_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.reload_differences(load_exports(spark, data_dir), ExportLoad(redeliveries(spark, data_dir)))
+
+
+def reconcile_load_with_source(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish the six tables of the exports, then list what they no longer give back."""
+    store = store_dir or f"{default_store_dir(spark)}-audited-{uuid.uuid4().hex}"
+    load = load_exports(spark, data_dir, in_order=True)
+    publish.normalize_export(load, store)
+    return reconcile.lost_values(load, publish.published_tables(spark, store))
+
+
 # ------------------------------------------------------------------- segments and forecasts
 def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.customer_kmeans_segments(load_exports(spark, data_dir))

@@ -86,6 +86,18 @@ def arrival_ids(
     return numbered.drop(_BUCKET, _LOCAL, _OFFSET, "_ll_running")
 
 
+def stored_row_ids(stored: DataFrame, place_col: str, id_col: str) -> DataFrame:
+    """Number stored rows 1..N without gaps, by the place each had when it was written.
+
+    ``place_col`` holds ``monotonically_increasing_id()`` of rows that were written in order: partitions
+    ranged and sorted on the order wanted. One count per partition completes the number, so no row moves.
+    """
+    rows = stored.withColumn(_BUCKET, F.shiftrightunsigned(place_col, 33))
+    offsets = _bucket_offsets(rows, F.lit(1))
+    row_id = F.col(_OFFSET) + F.col(place_col).bitwiseAND(F.lit(_LOCAL_MASK)) + 1
+    return rows.join(F.broadcast(offsets), _BUCKET).withColumn(id_col, row_id.cast("long")).drop(_BUCKET, _OFFSET, place_col)
+
+
 def key_map(df: DataFrame, natural_key: str | Sequence[str], id_col: str) -> DataFrame:
     """Natural key -> id, keeping the highest id when several rows share the key."""
     keys = [natural_key] if isinstance(natural_key, str) else list(natural_key)

@@ -17,14 +17,17 @@ Plan shape at scale:
   values are shuffled.
 * Dense ids use range buckets checkpointed in the reliable checkpoint folder
   (``operators.keys``), never a single-partition window.
-* OrderIDs are assigned per line (one row per packed line with its order-line count), not per
-  order line, and joined back to the lines by (file_name, line_no).
+* For OrderIDs, packed lines are put in order once, before they are unnested. Each order line then
+  keeps its place in the partition that wrote it, and one offset per partition completes its number.
+* A report on few lines leaves the lists packed: they are stored as they are, and only the lists and
+  lines that it reads are unnested.
 * Reports aggregate the priced order lines by customer name before touching the customer
   dimensions, so the big side is reduced before any customer join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +36,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import validate as V
 from ledgerloom.functions.money import line_amount
 from ledgerloom.functions.text import first_name, full_name, last_name, split_list, strip_whitespace
-from ledgerloom.operators.keys import arrival_ids, dense_ids, key_map
+from ledgerloom.operators.keys import arrival_ids, dense_ids, key_map, stored_row_ids
 from ledgerloom.operators.reshape import unnest_linked_lists
 from ledgerloom.schema import LIST_FIELDS, PRICE_TYPE
-from ledgerloom.session import stage_table
+from ledgerloom.session import shuffle_partitions, stage_table
 from ledgerloom.sources.exports import scan_packed_tsv
 
 REJECT_REASONS = ["field_count", "bad_quantity", "bad_price", "bad_date"]
@@ -80,7 +83,7 @@ def reject_reason(fields: dict[str, Column], field_count: Column) -> tuple[Colum
     return reason, n
 
 
-LINE_FIELDS = ["n_kept", "name_key", "FirstName", "LastName", "Address", "City", "Country", "Region"]
+LINE_FIELDS = ["n_kept", "Name", "name_key", "FirstName", "LastName", "Address", "City", "Country", "Region"]
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
@@ -100,39 +103,49 @@ def check_lines(parsed: DataFrame) -> DataFrame:
     return parsed.select("*", n.cast("int").alias("n_kept"), reason.alias("reason"))
 
 
-def unnest_accepted(accepted: DataFrame) -> DataFrame:
-    """Every kept order line of accepted lines, with the line's fields and converted elements.
+def unnest_accepted(accepted: DataFrame, fields: Sequence[str] = LIST_FIELDS) -> DataFrame:
+    """Every kept order line of accepted lines, with the line's fields and its converted ``fields``.
 
-    Narrow (no shuffle), so it serves batch loads and streams alike.
+    Narrow (no shuffle), so it serves batch loads and streams alike. Only the lists named are split.
     """
-    lists = {k: split_list(F.col(k)) for k in LIST_FIELDS}
+    lists = {k: split_list(F.col(k)) for k in fields}
     exploded = unnest_linked_lists(accepted, lists, keep=["file_name", "line_no", *LINE_FIELDS], length=F.col("n_kept"))
+    converted = {
+        "ProductUnitPrice": F.col("ProductUnitPrice").try_cast(PRICE_TYPE),
+        "QuantityOrdered": F.col("QuantityOrdered").try_cast("int"),
+        "OrderDate": V.parse_date(F.col("OrderDate")),
+    }
     return exploded.select(
-        "file_name",
-        "line_no",
-        "position",
-        *LINE_FIELDS,
-        "ProductName",
-        "ProductCategory",
-        "ProductCategoryDescription",
-        F.col("ProductUnitPrice").try_cast(PRICE_TYPE).alias("ProductUnitPrice"),
-        F.col("QuantityOrdered").try_cast("int").alias("QuantityOrdered"),
-        V.parse_date(F.col("OrderDate")).alias("OrderDate"),
+        "file_name", "line_no", "position", *LINE_FIELDS, *[converted.get(k, F.col(k)).alias(k) for k in fields]
     )
 
 
 class ExportLoad:
     """Normalized sales model of a DataFrame of export lines (file_name, line_no, value).
 
-    Set ``customers_only`` where nothing but the fields of customers is read: one narrow row per
-    accepted line is then stored, and no order line.
+    What is stored of the export depends on what will be read:
+
+    * by default, all order lines;
+    * with ``in_order``, all order lines in arrival order, as OrderIDs need them;
+    * with ``packed``, the accepted lines with their lists still packed. Filters on a line then apply
+      before it is unnested, which suits reports on one customer or a few lines;
+    * with ``customers_only``, one narrow row per accepted line and no order line.
     """
 
     arrival_order = ["file_name", "line_no", "position"]
 
-    def __init__(self, lines: DataFrame, num_buckets: int | None = None, customers_only: bool = False):
+    def __init__(
+        self,
+        lines: DataFrame,
+        num_buckets: int | None = None,
+        customers_only: bool = False,
+        in_order: bool = False,
+        packed: bool = False,
+    ):
         self.lines = lines
         self.customers_only = customers_only
+        self.in_order = in_order
+        self.packed = packed
         self.spark = lines.sparkSession
         self.num_buckets = num_buckets
 
@@ -161,19 +174,36 @@ class ExportLoad:
     def staged(self) -> DataFrame:
         """Every order line of the accepted lines with its line's fields, stored once as Parquet.
 
-        Columns: file_name, line_no, position, n_kept, name_key, FirstName, LastName, Address,
-        City, Country, Region and the six converted list elements. Every accepted line keeps at
-        least one order line (a split never yields an empty list), so ``position == 1`` rows are
-        exactly one row per accepted line.
+        Columns: file_name, line_no, position, n_kept, Name, name_key, FirstName, LastName, Address,
+        City, Country, Region, the six converted list elements and ``place``, the row's number in the
+        partition that wrote it. Every accepted line keeps at least one order line (a split never
+        yields an empty list), so ``position == 1`` rows are exactly one row per accepted line.
         """
-        converted = unnest_accepted(self.accepted_raw)
-        return stage_table(converted, "order-lines")
+        accepted = self.accepted_raw
+        if self.in_order:
+            keys = ["file_name", "line_no"]
+            ranged = self.lines.repartitionByRange(self.num_buckets or shuffle_partitions(self.spark), *keys)
+            accepted = accepted_lines(check_lines(scan_packed_tsv(ranged.sortWithinPartitions(*keys))))
+        return stage_table(unnest_accepted(accepted).withColumn("place", F.monotonically_increasing_id()), "order-lines")
+
+    @cached_property
+    def packed_lines(self) -> DataFrame:
+        """Accepted lines with their lists as written, stored once as Parquet."""
+        return stage_table(self.accepted_raw.select("file_name", "line_no", *LINE_FIELDS, *LIST_FIELDS), "packed-lines")
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """Every order line with its OrderID, which counts them in (file_name, line_no, position) order."""
+        ordered = self if self.in_order else ExportLoad(self.lines, self.num_buckets, in_order=True)
+        return stored_row_ids(ordered.staged, "place", "OrderID")
 
     @cached_property
     def accepted(self) -> DataFrame:
         """One row per accepted line: file_name, line_no, n_kept and the line's scalar fields."""
         if self.customers_only:
             return stage_table(self.accepted_raw.select("file_name", "line_no", *LINE_FIELDS), "accepted-lines")
+        if self.packed:
+            return self.packed_lines.select("file_name", "line_no", *LINE_FIELDS)
         return self.staged.where(F.col("position") == 1).select("file_name", "line_no", *LINE_FIELDS)
 
     def order_lines(self, fields: list[str], keep: list[str] | None = None) -> DataFrame:
@@ -183,7 +213,8 @@ class ExportLoad:
         decimal(12,2), int and date); ``keep`` names line-level columns to repeat.
         """
         keep = ["file_name", "line_no"] + [k for k in (keep or []) if k not in ("file_name", "line_no")]
-        return self.staged.select(*keep, "position", *fields)
+        lines = unnest_accepted(self.packed_lines, fields) if self.packed else self.staged
+        return lines.select(*keep, "position", *fields)
 
     # ------------------------------------------------------------------------- dimensions
     def _ids(self, df: DataFrame, order: list[str], id_col: str) -> DataFrame:
@@ -246,30 +277,33 @@ class ExportLoad:
         return key_map(self.dim_product, "ProductName", "ProductID")
 
     # ------------------------------------------------------------------------------ fact
-    @cached_property
-    def line_keys(self) -> DataFrame:
-        """Per accepted line: the first OrderID it owns and its CustomerID (narrow rows).
+    def order_details(self, numbered: DataFrame, *keep: str) -> DataFrame:
+        """OrderDetail rows of order lines that have an OrderID, and the columns to ``keep`` of them.
 
-        Only (file_name, line_no, name, count) is numbered and checkpointed, never the lists.
+        Both lookups are stored first, so their size is known and small ones never move the order lines.
         """
-        stats = self.accepted.select("file_name", "line_no", "name_key", "n_kept")
-        numbered = arrival_ids(stats, ["file_name", "line_no"], "n_kept", "first_order_id", self.num_buckets)
-        return numbered.join(self.customer_ids, "name_key").select(
-            "file_name", "line_no", "first_order_id", "CustomerID"
-        )
+        customers, products = stage_table(self.customer_ids, "customer-ids"), stage_table(self.map_product, "product-ids")
+        found = numbered.join(customers, "name_key").join(products, "ProductName")
+        return found.select("OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered", *keep)
 
     @cached_property
     def fact_order_detail(self) -> DataFrame:
         """OrderDetail: one row per order line, OrderID in (file_name, line_no, position) order."""
-        lines = self.order_lines(["ProductName", "QuantityOrdered", "OrderDate"])
-        keyed = lines.join(self.line_keys, ["file_name", "line_no"])
-        return keyed.join(self.map_product, "ProductName").select(
-            (F.col("first_order_id") + F.col("position") - 1).cast("long").alias("OrderID"),
-            "CustomerID",
-            "ProductID",
-            "OrderDate",
-            "QuantityOrdered",
-        )
+        return self.order_details(self.numbered)
+
+    def first_order_details(self, n: int) -> DataFrame:
+        """The first ``n`` rows of OrderDetail, for a ``packed`` load: no line after the n-th is unnested for them.
+
+        Every line has an order line, so the first ``n`` lines are enough, and their list sizes tell
+        which of them are needed.
+        """
+        keys = ["file_name", "line_no"]
+        first = self.packed_lines.select(*keys, "n_kept").orderBy(*keys).limit(n)
+        first = arrival_ids(first, keys, "n_kept", "first_order_id", 1).where(F.col("first_order_id") <= n)
+        needed = F.broadcast(first.select(*keys, "first_order_id"))
+        lines = unnest_accepted(self.packed_lines.join(needed, keys, "left_semi")).join(needed, keys)
+        numbered = lines.withColumn("OrderID", F.col("first_order_id") + F.col("position") - 1)
+        return self.order_details(numbered.where(F.col("OrderID") <= n))
 
     # ------------------------------------------------------------------ report building blocks
     # Ids follow the ascending order of the natural tuples, so "the highest id of a name" is
