@@ -16,6 +16,7 @@ from ledgerloom.plans import (
     analytics,
     catalog_checks,
     corrections,
+    export_files,
     forecasting,
     incremental,
     incremental_compare,
@@ -444,6 +445,12 @@ def maintain_sales_totals(spark: SparkSession, data_dir: str, store_dir: str | N
     return store.history()
 
 
+def publish_clean_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the exports in force as clean export files, and return their lines."""
+    lines = corrections.current_lines(read_export_lines(spark, export_lines_path(data_dir)), redeliveries(spark, data_dir))
+    return export_files.publish_exports(ExportLoad(lines, packed=True), out_dir or f"{default_store_dir(spark)}-exports-{uuid.uuid4().hex}")
+
+
 def export_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reload_differences(load_exports(spark, data_dir), ExportLoad(redeliveries(spark, data_dir)))
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from fixtures import AL, HEADER, MEI, ZOE, export_lines
 from ledgerloom import jobs
 from ledgerloom.plans.corrections import CorrectedStore, SalesTotals
+from ledgerloom.plans.export_files import packed_export_lines
 from ledgerloom.plans.incremental import FileAlreadyApplied
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.plans.reconcile import lost_values, reload_differences
+from ledgerloom.sources.exports import read_tsv_exports
+from ledgerloom.sources.tables import current_version
 from plain_sales import PlainSales, accepted_lines
 
 BAD = ZOE.replace("1;30;1", "1;x;1")
@@ -144,3 +147,24 @@ def test_a_stop_leaves_the_old_state(spark, scratch):
         store.replace(export_lines(spark, CORRECTED), fail_after="OrderDetail")
     assert sorted(tuple(r) for r in store.table("OrderDetail").collect()) == before
     assert store.replace(export_lines(spark, CORRECTED)) == sorted(CORRECTED)
+
+
+def test_clean_exports_load_to_the_same_order_lines(spark, data, scratch):
+    folder, old, new = data
+    files = old | new
+    replaced = {first_name(name) for name in files}
+    files = {first_name(name) or name: lines for name, lines in files.items() if name not in replaced}
+    written = jobs.publish_clean_exports(spark, folder, scratch)
+    rows = sorted(raw(written))
+    assert {r[0] for r in rows} == set(files) and all(r[2] == HEADER for r in rows if r[1] == 1)
+    for name, lines in by_file(rows).items():
+        numbers = [r[1] for r in rows if r[0] == name]
+        assert numbers == list(range(1, len(lines) + 2))  # nothing is refused
+        customers = {}
+        for line in files[name]:
+            customers.setdefault((line["name"], *line["place"]), []).extend(line["items"])
+        assert [((line["name"], *line["place"]), line["items"]) for line in lines] == list(customers.items())
+    again = packed_export_lines(ExportLoad(written, packed=True))
+    assert sorted(raw(again)) == rows
+    stored = read_tsv_exports(spark, f"{current_version(spark, scratch)}/files", named_by="file_name")
+    assert sorted(raw(stored)) == rows
