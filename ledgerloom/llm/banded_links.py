@@ -157,12 +157,29 @@ def exact_forest(group: np.ndarray, row: np.ndarray, cell: np.ndarray, signature
     return np.concatenate(left), np.concatenate(right)
 
 
-def exact_links(members: DataFrame, threshold: float, size: int, floor: float, block: int = BLOCK, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Links (a, b) that connect the similar units of each group of ``members`` (id, text, signature, group).
+def deal_groups(members: DataFrame, block: int = BLOCK, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Add block_a and block_b to ``members`` (id, group, bytes, and others), still without their texts.
+
+    A group above ``block`` units or ``block_bytes`` is dealt over blocks, and its members come once for
+    every meeting of their block with another.
+    """
+    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("bytes").alias("total"))
+    spread = F.ceil(F.greatest(F.col("n") / block, F.col("total") / block_bytes)).cast("int")
+    large = sizes.withColumn("spread", spread).where("spread > 1").select("group", "spread")
+    dealt = members.join(large, "group", "left").withColumn("spread", F.coalesce("spread", F.lit(1)))
+    return (
+        dealt.withColumn("own", F.pmod(F.xxhash64("id"), F.col("spread")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)))
+        .where((F.col("spread") == 1) | (F.col("own") != F.col("other")))
+        .select(*members.columns, F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
+    )
+
+
+def exact_links(dealt: DataFrame, threshold: float, size: int, floor: float) -> DataFrame:
+    """Links (a, b) that connect the similar units of each group, from units dealt by ``deal_groups`` with their text.
 
     Similar means a weighted Jaccard similarity of ``threshold`` or more over runs of ``size`` words.
-    A group above ``block`` units or ``block_bytes`` is dealt over blocks, and every two blocks are
-    compared in a task of their own.
+    Every two blocks of a group are compared in a task of their own.
     """
     keys = ["group", "block_a", "block_b"]
 
@@ -188,25 +205,17 @@ def exact_links(members: DataFrame, threshold: float, size: int, floor: float, b
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[j])), pa.array(np.maximum(ids[i], ids[j]))], ["a", "b"])
                 first = last
 
-    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-    spread = F.ceil(F.greatest(F.col("n") / block, F.col("bytes") / block_bytes)).cast("int")
-    large = sizes.withColumn("spread", spread).where("spread > 1").select("group", "spread")
-    dealt = members.join(large, "group", "left").withColumn("spread", F.coalesce("spread", F.lit(1)))
-    dealt = (
-        dealt.withColumn("own", F.pmod(F.xxhash64("id"), F.col("spread")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)))
-        .where((F.col("spread") == 1) | (F.col("own") != F.col("other")))
-        .select("id", "text", "signature", "group", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
-    )
+    dealt = dealt.select("id", "text", "signature", *keys)
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
 
 
 def links(sketches: DataFrame, texts: Callable[[DataFrame], DataFrame], threshold: float, size: int, floor: float) -> DataFrame:
     """Exact links (a, b) that connect near-equal units.
 
-    ``sketches`` has id, bands and signature; ``texts`` gives (id, text) for a table of ids.
+    ``sketches`` has id, bands, signature and the bytes of the text; ``texts`` adds the text to a table of
+    units. Texts come last, when it is settled which units meet where, so they move once and are not stored.
     """
     pairs = stage_table(candidate_pairs(sketches, floor), "pairs")
-    groups = stage_table(connected_components(pairs, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("group")), "groups")
-    members = texts(groups.select("id")).join(groups, "id").join(sketches.select("id", "signature"), "id")
-    return stage_table(exact_links(stage_table(members, "group-texts"), threshold, size, floor), "links")
+    groups = connected_components(pairs, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("group"))
+    members = stage_table(groups.join(sketches.select("id", "signature", "bytes"), "id"), "groups")
+    return stage_table(exact_links(texts(deal_groups(members).drop("bytes")), threshold, size, floor), "links")

@@ -71,7 +71,8 @@ def dart_signatures(row: np.ndarray, cell: np.ndarray, n: int, k: int) -> np.nda
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        found = words(*text_bytes(part["text"]))
+        data, at = text_bytes(part["text"])
+        found = words(data, at)
         row, cell = cells(*shingles(found.hash, found.row, SHINGLE_WORDS))
         some = np.flatnonzero(np.bincount(row, minlength=part.num_rows))
         if not len(some):
@@ -84,8 +85,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part["id"].take(pa.array(some)),
                 list_column(keys),
                 list_column(short),
+                pa.array(np.diff(at)[some]),
             ],
-            ["id", "bands", "signature"],
+            ["id", "bands", "signature", "bytes"],
         )
 
 
@@ -106,8 +108,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     units = stage_table(units, "units")
     repeated = copies.join(units.where("n_copies > 1"), ["digest", "none"]).where("id <> unit").select("id")
     distinct = source.where("text IS NOT NULL").join(repeated, "id", "left_anti")
-    sketches = stage_table(distinct.mapInArrow(_sketch, "id long, bands array<long>, signature array<long>"), "sketches")
-    found = links(sketches, lambda ids: source.join(ids, "id", "left_semi"), THRESHOLD, SHINGLE_WORDS, CANDIDATE_FLOOR)
+    sketches = stage_table(distinct.mapInArrow(_sketch, "id long, bands array<long>, signature array<long>, bytes long"), "sketches")
+    found = links(sketches, lambda units: source.join(units, "id"), THRESHOLD, SHINGLE_WORDS, CANDIDATE_FLOOR)
     classes = connected_components(found, "a", "b").withColumnRenamed("node", "unit")
     named = units.join(classes, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
     return copies.join(named, ["digest", "none"]).select(

@@ -79,14 +79,15 @@ def test_edited_copies_stay_with_their_original(spark):
             words[at] = prose(rng, 1) + "x"
         texts.append(" ".join(words))
     signature = [[1, 2, 3, 4]] * len(texts)  # the estimate cannot tell them apart
-    rows = [(i + 1 if i else 1000, [5], s) for i, s in enumerate(signature)]
-    sketches = spark.createDataFrame(rows, "id long, bands array<long>, signature array<long>")
+    rows = [(i + 1 if i else 1000, [5], s, len(texts[i])) for i, s in enumerate(signature)]
+    sketches = spark.createDataFrame(rows, "id long, bands array<long>, signature array<long>, bytes long")
     table = spark.createDataFrame([(r[0], t) for r, t in zip(rows, texts)], "id long, text string")
-    found = banded_links.links(sketches, lambda ids: table.join(ids, "id", "left_semi"), 0.8, 5, 0.5)
+    found = banded_links.links(sketches, lambda units: table.join(units, "id"), 0.8, 5, 0.5)
     linked = {x for r in found.collect() for x in r}
     assert linked == {r[0] for r in rows} and found.count() == len(rows) - 1
-    members = table.join(sketches, "id").withColumn("group", F.lit(1).cast("long"))
-    blocks = banded_links.exact_links(members, 0.8, 5, 0.5, block=40).collect()
+    members = banded_links.deal_groups(sketches.withColumn("group", F.lit(1).cast("long")), block=40)
+    assert members.count() > len(rows)
+    blocks = banded_links.exact_links(table.join(members, "id"), 0.8, 5, 0.5).collect()
     assert {x for r in blocks for x in r} == linked
 
 
