@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,4 +70,39 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerloom-{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _passing:
+        _passing[-1].append(path)
     return spark.read.parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It deletes them when their plans are collected as garbage, which may otherwise be after the disk is full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+#: Paths staged inside the blocks of ``passing_tables`` that are open, innermost last.
+_passing: list[list[str]] = []
+
+
+@contextmanager
+def passing_tables(spark: SparkSession, keep: int = 1) -> Iterator[None]:
+    """Delete the tables that the block stages when it ends, except the last ``keep``, and release its shuffles.
+
+    Whatever is read after the block must be one of the tables kept.
+    """
+    staged: list[str] = []
+    _passing.append(staged)
+    try:
+        yield
+    finally:
+        _passing.remove(staged)
+        for path in staged[:-keep]:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        if _passing:
+            _passing[-1].extend(staged[-keep:])
+        release_shuffles(spark)
