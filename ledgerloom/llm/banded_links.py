@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrow_groups import group_edges, whole_groups
 from ledgerloom.llm.text_arrays import SLICE_BYTES, cells, mix, shingles, slices, text_bytes, words
 from ledgerloom.operators.components import connected_components
-from ledgerloom.session import stage_table
+from ledgerloom.session import release_shuffles, stage_table
 
 BLOCK = 4096
 #: Text of a block; a task holds two.
@@ -216,6 +216,8 @@ def links(sketches: DataFrame, texts: Callable[[DataFrame], DataFrame], threshol
     units. Texts come last, when it is settled which units meet where, so they move once and are not stored.
     """
     pairs = stage_table(candidate_pairs(sketches, floor), "pairs")
+    release_shuffles(sketches.sparkSession)
     groups = connected_components(pairs, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("group"))
     members = stage_table(groups.join(sketches.select("id", "signature", "bytes"), "id"), "groups")
+    release_shuffles(sketches.sparkSession)
     return stage_table(exact_links(texts(deal_groups(members).drop("bytes")), threshold, size, floor), "links")
