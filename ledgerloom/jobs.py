@@ -399,7 +399,7 @@ def _resumable_store_dir(spark: SparkSession, lines: DataFrame) -> str:
 
 
 def resume_export_load(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 16
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_bytes: int = 64 << 30
 ) -> DataFrame:
     """Apply the files in batches to a restartable store; per file, its OrderDetail id range.
 
@@ -409,11 +409,7 @@ def resume_export_load(
     """
     lines = read_export_lines(spark, export_lines_path(data_dir))
     store = incremental.IncrementalStore(spark, store_dir or _resumable_store_dir(spark, lines))
-    done = {r.file_name for r in store.log().select("file_name").collect()}
-    pending = sorted(r.file_name for r in lines.select("file_name").distinct().collect() if r.file_name not in done)
-    for start in range(0, len(pending), files_per_batch):
-        batch = pending[start : start + files_per_batch]
-        store.apply(lines.where(lines.file_name.isin(batch)))
+    store.apply_pending(lines, batch_bytes)
     return store.log().select("file_name", "order_lines", "first_order_id", "last_order_id").orderBy("file_name")
 
 

@@ -61,15 +61,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def stage_table(df: DataFrame, label: str) -> DataFrame:
+def stage_table(df: DataFrame, label: str, folders_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the reliable checkpoint folder and read it back.
 
     The written table cuts the lineage (an executor lost later never forces a recompute of the
-    upstream stages) and gives the optimizer exact sizes. Each call writes a new folder.
+    upstream stages) and gives the optimizer exact sizes. Each call writes a new folder. With
+    ``folders_by``, a filter on that column reads only the folders it names.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerloom-{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.write.partitionBy(folders_by) if folders_by else df.write).parquet(path)
     if _passing:
         _passing[-1].append(path)
     return spark.read.parquet(path)
