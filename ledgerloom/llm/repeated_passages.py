@@ -244,8 +244,10 @@ def documents_without_repeats(docs: DataFrame, id_col: str = "doc_id") -> DataFr
 
     ``id_col`` must be unique and not null.
     """
-    cut = cut_repeated_passages(docs, id_col, whole_characters=True).select(F.col(id_col).alias("_id"), F.decode("kept", "UTF-8").alias("text"))
-    out = docs.drop("text").join(cut, F.col(id_col) == F.col("_id"))
+    cut = cut_repeated_passages(docs, id_col, whole_characters=True).select(F.col(id_col).alias("id"), F.decode("kept", "UTF-8").alias("cut"))
+    rows = docs.select(F.col(id_col).alias("key"), F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    changed = {"text": F.col("cut")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        changed["n_chars"] = F.length("cut").cast(docs.schema["n_chars"].dataType)
+    out = rows.join(cut, F.col("key") == F.col("id"))
+    return out.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])

@@ -30,23 +30,25 @@ GROUP_PIECES = 100_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS, with_ids: bool = False, row_col: str | None = None) -> DataFrame:
     """Tokens of each document (doc_id, text) and an end mark, cut into pieces of at most ``size`` tokens.
 
     Only the first piece of a document may be shorter. A null text counts as empty. ``with_ids``
-    adds the token ids themselves as an array.
+    adds the token ids themselves as an array. ``row_col`` names a column of unique longs to pass on, which
+    tells the pieces of rows with equal or null ids apart.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path).encode
         for part in slices(batches, "text"):
             texts = [text or "" for text in part["text"].to_pylist()]
-            rows, ids_of = [], []
-            for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(texts)):
+            rows, ids_of, from_row = [], [], []
+            for row, (doc_id, ids) in enumerate(zip(part["doc_id"].to_pylist(), encode(texts))):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))
+                    from_row.append(row)
                     if with_ids:
                         ids_of.append(ids[start:stop])
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
@@ -55,10 +57,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKE
                 at = np.cumsum([0, *map(len, ids_of)]).astype(np.int32)
                 columns.append(pa.ListArray.from_arrays(at, pa.array(np.concatenate(ids_of).astype(np.int32))))
                 names.append("ids")
+            if row_col:
+                columns.append(part[row_col].take(pa.array(from_row)))
+                names.append(row_col)
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = PIECES + (", ids array<int>" if with_ids else "")
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = PIECES + (", ids array<int>" if with_ids else "") + (f", {row_col} long" if row_col else "")
+    return docs.select("doc_id", "text", *([row_col] if row_col else [])).mapInArrow(run, schema)
 
 
 def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int, weights: tuple[float, float] = (1.0, 1.0)) -> tuple[np.ndarray, np.ndarray]:
@@ -99,28 +104,31 @@ def best_fit(lengths: np.ndarray, tokens: int, documents: int, cost: int, weight
     return sequence, offset
 
 
-def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int | None = None, cost: int | None = None) -> DataFrame:
+def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int | None = None, cost: int | None = None, row_col: str = "doc_id") -> DataFrame:
     """``pieces`` (doc_id, piece, length and more) with their sequence_id and offset.
 
     Pieces are dealt at random into groups of about 100,000, each packed in a task of its own.
-    By default documents and attention cost are limited only by what the tokens allow.
+    ``row_col`` and ``piece`` identify a piece. By default documents and attention cost are limited only by what the tokens allow.
     """
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
     documents, cost = documents or tokens, cost or tokens * tokens
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece"], ignore_index=True)
+        group = group.sort_values([row_col, "piece"], ignore_index=True)
         number, offset = best_fit(group["length"].to_numpy(), tokens, documents, cost)
         return group.assign(sequence_id=number * groups + group["_group"], offset=offset).drop(columns="_group")
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(row_col, "piece"), F.lit(groups)))
     return dealt.groupBy("_group").applyInPandas(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Place of every piece of ``docs`` in sequences of at most 1024 tokens."""
-    return pack(stage_table(token_pieces(docs, tokenizer_path), "pieces"))
+def pack_documents(docs: DataFrame, tokenizer_path: str, row_col: str | None = None) -> DataFrame:
+    """Place of every piece of ``docs`` in sequences of at most 1024 tokens.
+
+    Where ids are null or repeat, ``row_col`` names a column of unique longs, which the result keeps.
+    """
+    return pack(stage_table(token_pieces(docs, tokenizer_path, row_col=row_col), "pieces"), row_col=row_col or "doc_id")
 
 
 def sequence_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:

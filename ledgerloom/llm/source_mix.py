@@ -115,13 +115,17 @@ def mixed_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id")
     Other columns are passed on, and ``n_chars`` is brought up to date. Documents without words
     weigh nothing and stay once. ``id_col`` must be unique.
     """
-    mixed = mix_sources(_weighed(docs, labels, id_col), by="drawn_by").select(F.col("id").alias("_id"), F.col("size").alias("_size"), "taken")
-    full = F.when(F.col("_size") > 0, F.floor(F.col("taken") / F.col("_size"))).otherwise(1)
-    part = F.when(F.col("_size") > 0, F.col("taken") % F.col("_size")).otherwise(0).cast("int")
+    mixed = mix_sources(_weighed(docs, labels, id_col), by="drawn_by").select("id", "size", "taken")
+    full = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(1)
+    part = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), full.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
-    chunks = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    cut = F.when(F.col("_words") > 0, F.array_join(F.slice(chunks, F.lit(1), F.greatest("_words", F.lit(1))), "")).otherwise(F.col("text"))
-    out = docs.join(mixed, F.col(id_col).eqNullSafe(F.col("_id"))).withColumn("_words", F.explode(copies)).withColumn("text", cut)
+    text = F.col("row")["text"]
+    chunks = F.regexp_extract_all(text, F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
+    cut = F.when(F.col("words") > 0, F.array_join(F.slice(chunks, F.lit(1), F.greatest("words", F.lit(1))), "")).otherwise(text)
+    rows = docs.select(F.col(id_col).alias("key"), F.struct("*").alias("row"))  # whatever other columns are called
+    out = rows.join(mixed, F.col("key").eqNullSafe(F.col("id"))).withColumn("words", F.explode(copies)).withColumn("cut", cut)
+    changed = {"text": F.col("cut")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_words") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        n_chars = F.when(F.col("words") > 0, F.length("cut")).otherwise(F.col("row")["n_chars"])
+        changed["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return out.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.text_arrays import Words, mix, shingles, slices, text_bytes, words
 
-#: The chain starts anew after so many words, which bounds its state and lets numpy run many at once.
+#: Texts are cut into chains of so many words, which numpy runs side by side; messages pass from one to the next.
 CHAIN = 128
 BUCKETS = 1 << 18
 #: Log weight of a word or word beginning that training has not seen.
 UNSEEN = -2.0
 #: Training documents read at most, toxic and others each.
 MAX_TOXIC, MAX_OTHER = 700, 1300
+#: Of the training chains without a toxic word, one in so many is learned from, with that weight.
+CLEAN_SHARE = 16
 FLAGGED = 0.5
 #: Words that may be labelled toxic by chance, per round and all words together.
 CHANCE = 0.5
@@ -59,31 +61,66 @@ def _model(features: np.ndarray, weights: np.ndarray, transitions: np.ndarray) -
     return ToxicityModel(keys, table, transitions, (0.0, 1.0))
 
 
-def _chains(row: np.ndarray) -> tuple[np.ndarray, int]:
-    """Slot of each word in a time-major (CHAIN, chains) table, and the number of chains."""
+def _chains(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slot of each word in a time-major (CHAIN, chains) table, and the number of chains of each text with words."""
     if not len(row):
-        return row, 0
+        return row, row
     begin = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
     length = np.diff(np.r_[begin, len(row)])
     place = np.arange(len(row)) - np.repeat(begin, length)
     chains = -(-length // CHAIN)
     first = np.repeat(np.cumsum(chains) - chains, length)
-    n = int(chains.sum())
-    return place % CHAIN * n + first + place // CHAIN, n
+    return place % CHAIN * chains.sum() + first + place // CHAIN, chains
+
 
+def _messages(score: np.ndarray, real: np.ndarray, transitions: np.ndarray, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each chain say about its first and its last tag, each (2, chains).
 
-def forward_backward(score: np.ndarray, real: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ``chains`` counts the neighbouring chains of each text. A chain is first summed up as a 2 x 2 table, the
+    weight of ending with one tag after beginning with another; then texts pass messages along their tables.
+    """
+    before, after = np.full((2, score.shape[1]), 0.5), np.ones((2, score.shape[1]))
+    several = np.repeat(chains > 1, chains)
+    if not several.any():
+        return before, after
+    move, toxic, real = np.exp(transitions), np.exp(np.clip(score[:, several], -30, 30)), real[:, several]
+    through = np.zeros((2, 2, toxic.shape[1]))
+    through[0, 0], through[1, 1] = 1, toxic[0]
+    for t in range(1, len(toxic)):
+        now = np.einsum("abn,bc->acn", through, move)
+        now[:, 1] *= toxic[t]
+        through = np.where(real[t], now / now.sum((0, 1)), through)
+    table = np.zeros((2, 2, score.shape[1]))
+    table[:, :, several] = through
+    first = np.cumsum(chains) - chains
+    order = np.argsort(-chains, kind="stable")
+    first, longer = first[order], np.searchsorted(-chains[order], -np.arange(chains.max()))  # texts with more than k chains
+    for k in range(1, chains.max()):
+        at = first[: longer[k]] + k
+        now = np.einsum("an,abn,bc->cn", before[:, at - 1], table[:, :, at - 1], move)
+        before[:, at] = now / now.sum(0)
+    for k in range(chains.max() - 1, 0, -1):
+        at = first[: longer[k]] + k
+        now = np.einsum("ab,bcn,cn->an", move, table[:, :, at], after[:, at])
+        after[:, at - 1] = now / now.sum(0)
+    return before, after
+
+
+def forward_backward(
+    score: np.ndarray, real: np.ndarray, transitions: np.ndarray, chains: np.ndarray | None = None, weight: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Marginal of the toxic tag at each (time, chain), and the summed marginals of tag pairs.
 
     ``score`` is the log weight of the toxic tag against the other; ``real`` is false where a chain
-    has ended. Messages are kept normalized, so long chains stay in range.
+    has ended. ``chains`` counts the chains that make up each text; without it each stands alone.
+    ``weight`` says how much the pairs of a chain count. Messages are normalized, so they stay in range.
     """
     move = np.exp(transitions)
     toxic = np.exp(np.clip(score, -30, 30))
     steps, n = score.shape
     ahead = np.empty((steps, 2, n))
     back = np.ones((steps, 2, n))
-    now = np.full((2, n), 0.5)
+    now, back[-1] = _messages(score, real, transitions, np.ones(n, int) if chains is None else chains)
     for t in range(steps):
         if t:
             now = np.stack([now[0] * move[0, 0] + now[1] * move[1, 0], now[0] * move[0, 1] + now[1] * move[1, 1]])
@@ -96,7 +133,7 @@ def forward_backward(score: np.ndarray, real: np.ndarray, transitions: np.ndarra
         later = np.where(real[t], later, 1.0)
         joint = ahead[t - 1][:, None] * move[:, :, None] * later[None]
         total = joint.sum((0, 1))
-        pairs += (joint / total * real[t]).sum(2)
+        pairs += (joint / total * (real[t] * weight)).sum(2)
         message = np.stack([move[0, 0] * later[0] + move[0, 1] * later[1], move[1, 0] * later[0] + move[1, 1] * later[1]])
         back[t - 1] = np.where(real[t], message / message.sum(0), 1.0)
     both = ahead * back
@@ -105,7 +142,8 @@ def forward_backward(score: np.ndarray, real: np.ndarray, transitions: np.ndarra
 
 def word_marginals(found: Words, model: ToxicityModel) -> np.ndarray:
     """Probability of the toxic tag for each word."""
-    slot, n = _chains(found.row)
+    slot, chains = _chains(found.row)
+    n = int(chains.sum())
     if not n:
         return np.zeros(0)
     score, real = np.zeros(CHAIN * n), np.zeros(CHAIN * n, bool)
@@ -113,7 +151,7 @@ def word_marginals(found: Words, model: ToxicityModel) -> np.ndarray:
         at = _bucket(feature)
         score[slot] += np.where(model.keys[at] == feature, model.weights[at], UNSEEN)
     real[slot] = True
-    marginal, _ = forward_backward(score.reshape(CHAIN, n), real.reshape(CHAIN, n), model.transitions)
+    marginal, _ = forward_backward(score.reshape(CHAIN, n), real.reshape(CHAIN, n), model.transitions, chains)
     return marginal.ravel()[slot]
 
 
@@ -181,10 +219,13 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> ToxicityMode
         open_rows[ids[found.row[fresh]]] = False
         more = fresh.any() and marks[open_rows].any()
 
-    slot, n = _chains(found.row)
+    slot, chains = _chains(found.row)
+    n = int(chains.sum())
     real, gold = np.zeros(CHAIN * n, bool), np.zeros(CHAIN * n)
     real[slot], gold[slot] = True, tag
-    keep = np.flatnonzero(gold.reshape(CHAIN, n).any(0) | (np.arange(n) % 16 == 0))  # most clean chains teach nothing new
+    marked = gold.reshape(CHAIN, n).any(0)
+    keep = np.flatnonzero(marked | (np.arange(n) % CLEAN_SHARE == 0))
+    weight = np.where(marked[keep], 1.0, CLEAN_SHARE)  # a clean chain stands for those left out
     feature = np.zeros((2, CHAIN * n), np.int32)
     feature[:, slot] = numbers
     feature = feature.reshape(2, CHAIN, n)[:, :, keep]
@@ -192,13 +233,13 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 60) -> ToxicityMode
     seen = np.zeros((2, 2))
     for a in (0, 1):
         for b in (0, 1):
-            seen[a, b] = ((gold[:-1] == a) & (gold[1:] == b) & real[1:]).sum()
+            seen[a, b] = (((gold[:-1] == a) & (gold[1:] == b) & real[1:]) * weight).sum()
 
     weights, moves = np.full(len(names), UNSEEN), np.zeros((2, 2))
     scale, scale_moves = np.full(len(names), 1e-3), np.full((2, 2), 1e-3)
     for _ in range(rounds):  # gradient ascent on the likelihood, one step size per weight
-        marginal, pairs = forward_backward(weights[feature].sum(0), real, moves)
-        error = ((gold - marginal) * real).ravel()
+        marginal, pairs = forward_backward(weights[feature].sum(0), real, moves, weight=weight)
+        error = ((gold - marginal) * real * weight).ravel()
         slope = sum(np.bincount(f.ravel(), weights=error, minlength=len(names)) for f in feature) - 0.01 * (weights - UNSEEN)
         scale += slope**2
         weights += slope / np.sqrt(scale)
@@ -290,5 +331,5 @@ def documents_not_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that score 0.5 or more; all others stay unchanged."""
     key = F.xxhash64("text")  # the score depends on the text alone, and ids may be null
     scored = score_documents(docs.select(key.alias("doc_id"), "text"), learn_from_labels(docs, labels))
-    toxic = scored.where("predicted = 1").select(F.col("doc_id").alias("_key"))
-    return docs.withColumn("_key", key).join(toxic, "_key", "left_anti").select(docs.columns)
+    toxic = scored.where("predicted = 1").select(F.col("doc_id").alias("key"))
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(toxic, "key", "left_anti").select("row.*")

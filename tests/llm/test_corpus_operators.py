@@ -52,6 +52,21 @@ def test_marginals_match_enumeration():
     assert np.allclose(marginal[:, 0], total / weight)
 
 
+def test_chains_of_a_text_pass_their_messages_on():
+    rng = np.random.default_rng(9)
+    texts = [prose(random.Random(9), n) for n in (300, 5, 128, 700)]
+    found = toxic_spans._words_of(texts)
+    features = np.unique(toxic_spans._features(found))
+    model = toxic_spans._model(features, rng.normal(size=len(features)), rng.normal(size=(2, 2)) * 3)
+    got = toxic_spans.word_marginals(found, model)
+    for row in range(4):
+        own = toxic_spans.Words(*(x[found.row == row] for x in found))
+        at = [toxic_spans._bucket(f) for f in toxic_spans._features(own)]
+        score = sum(np.where(model.keys[a] == f, model.weights[a], toxic_spans.UNSEEN) for a, f in zip(at, toxic_spans._features(own)))
+        whole, _ = toxic_spans.forward_backward(score[:, None], np.ones((len(score), 1), bool), model.transitions)
+        assert np.allclose(got[found.row == row], whole[:, 0])
+
+
 def expected_targets(sizes):
     names = sorted((s for s in sizes if s is not None)) + [s for s in sizes if s is None]
     weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
