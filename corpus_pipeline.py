@@ -4,6 +4,8 @@ Toxic documents go, one document of each near-duplicate group stays, passages th
 cut out, sources are mixed to their target weights, and what is left is packed into sequences of
 1024 tokens. Each stage reads all that the one before it kept. Rows are told apart by a key that the
 first stage stores with them, so rows without an id and repeated rows are treated like all others.
+The name of that column is reserved; columns with any other name pass through unchanged. Mixing
+repeats documents, so packing numbers the texts anew, in ``text_id``.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from ledgerloom.llm.source_mix import mixed_documents
 from ledgerloom.llm.toxic_spans import documents_not_toxic
 from ledgerloom.session import stage_table
 
-ROW_KEY = "row_key"
+ROW_KEY = "corpus_row_key"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("text_id"))
+    return pack_documents(numbered, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "text_id")
 
 
 STAGES = [
