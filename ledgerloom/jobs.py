@@ -18,12 +18,15 @@ from ledgerloom.plans import (
     corrections,
     export_files,
     forecasting,
+    history,
     incremental,
     incremental_compare,
     mining,
+    name_correction,
     publish,
     quality,
     reconcile,
+    recovery,
     reports,
 )
 from ledgerloom.plans.load import ExportLoad
@@ -350,6 +353,28 @@ def list_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_checks.list_price_audit(load_exports(spark, data_dir), catalog(spark, data_dir))
 
 
+def recover_order_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load every good order line, also those of damaged export lines; one row per order line says what is wrong with it."""
+    lines = read_export_lines(spark, export_lines_path(data_dir))
+    store = store_dir or f"{default_store_dir(spark)}-recovered-{uuid.uuid4().hex}"
+    return recovery.recover_order_lines(recovery.RecoveredLoad(lines, catalog(spark, data_dir)), store)
+
+
+def correct_product_names(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the order lines under the catalog names that misspelled ones mean, and return the corrections."""
+    store = store_dir or f"{default_store_dir(spark)}-renamed-{uuid.uuid4().hex}"
+    return name_correction.correct_product_names(load_exports(spark, data_dir), catalog(spark, data_dir), store)
+
+
+# ------------------------------------------------------------------------------ past states
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.customer_history(load_exports(spark, data_dir, customers_only=True), manifest(spark, data_dir))
+
+
+def sales_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.sales_as_known(load_exports(spark, data_dir), manifest(spark, data_dir))
+
+
 # ------------------------------------------------------------ estimates, samples and mining
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.approx_distinct_customers_by_month(load_exports(spark, data_dir))
