@@ -2,7 +2,8 @@
 
 Encoding sections one by one gives other tokens than training sees. Here the whole text is encoded
 once, every token is mapped back to the bytes it stands for, and the spans of tokens and sections are
-joined. A token over a boundary counts for the section that holds more of it, the earlier if equal.
+joined. A token over a boundary counts for the section in which its middle lies, and for the earlier one if
+its middle is a boundary. Of two sections that is the one that holds more of it.
 """
 
 from __future__ import annotations
