@@ -27,9 +27,18 @@ from ledgerloom.sources.exports import classify_lines, scan_packed_tsv
 SUM_TYPE = "decimal(38,2)"
 
 
-def read_export_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed export lines as a stream, ``files_per_trigger`` landed files per micro-batch."""
-    return spark.readStream.schema(EXPORT_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+#: Landed bytes that a micro-batch takes unless it is told a number of files.
+BATCH_BYTES = 1 << 30
+
+
+def read_export_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed export lines as a stream, with ``files_per_trigger`` landed files or ``BATCH_BYTES`` per micro-batch.
+
+    Every micro-batch has a fixed cost (planning, commits, one state store per shuffle partition), so a
+    backlog of many small files is worked off by size.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(EXPORT_LINES_SCHEMA).option(*limit).parquet(landing_dir)
 
 
 def order_line_stream(lines: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def _run_available(query_writer, checkpoint: str):
     return query
 
 
-def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> None:
+def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None) -> None:
     """Append order lines to ``out_dir/order_lines`` and rejects to ``out_dir/quarantine``, exactly once."""
     lines = read_export_stream(spark, landing_dir, files_per_trigger)
     items = order_line_stream(lines).drop("Region")
@@ -89,7 +98,7 @@ def latest_state(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFram
     return emitted.join(best, [*keys, "_batch"]).dropDuplicates(keys).drop("_batch")
 
 
-def region_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> None:
+def region_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None) -> None:
     """Running order lines and exact sales per Region text, each line at its own written price."""
     items = order_line_stream(read_export_stream(spark, landing_dir, files_per_trigger))
     totals = items.groupBy("Region").agg(
@@ -105,7 +114,7 @@ def weekly_revenue(
     out_dir: str,
     checkpoint_dir: str,
     late_days: int = 28,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     state_retention: str | None = None,
 ) -> None:
     """Monday-to-Sunday sales windows by OrderDate; lines dated over ``late_days`` before their
@@ -142,7 +151,7 @@ def weekly_result(spark: SparkSession, out_dir: str) -> DataFrame:
     ).orderBy("week_start")
 
 
-def first_occurrences(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1) -> None:
+def first_occurrences(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None) -> None:
     """Per distinct data-line text, the earliest (file_name, line_no) seen, kept in streaming state.
 
     Arrival is in ascending (file_name, line_no), so the first arrival is the smallest location;
