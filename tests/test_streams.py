@@ -36,3 +36,9 @@ def test_first_occurrences_take_a_backlog_at_once(spark, scratch, landing):
     kept = [tuple(r) for r in streams.kept_lines(spark, f"{scratch}/all").collect()]
     assert kept == [("w0.tsv", 2)] + [(name, 3) for name in FILES]
     assert kept == [tuple(r) for r in streams.kept_lines(spark, f"{scratch}/each").collect()]
+
+
+def test_region_totals_take_a_backlog_at_once(spark, scratch, landing):
+    streams.region_totals(spark, landing, f"{scratch}/out", f"{scratch}/progress")
+    assert batches(f"{scratch}/out") == 1
+    assert [tuple(r) for r in streams.latest_state(spark, f"{scratch}/out", ["Region"]).collect()] == [("North", 10, Decimal("35.00"))]
