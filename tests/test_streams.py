@@ -42,3 +42,11 @@ def test_region_totals_take_a_backlog_at_once(spark, scratch, landing):
     streams.region_totals(spark, landing, f"{scratch}/out", f"{scratch}/progress")
     assert batches(f"{scratch}/out") == 1
     assert [tuple(r) for r in streams.latest_state(spark, f"{scratch}/out", ["Region"]).collect()] == [("North", 10, Decimal("35.00"))]
+
+
+def test_weekly_revenue_takes_a_backlog_at_once(spark, scratch, landing):
+    starts = spark.createDataFrame([(name,) for name in FILES], "file_name string").withColumn("period_start", F.lit("2024-01-01").cast("date"))
+    streams.weekly_revenue(spark, landing, starts, f"{scratch}/out", f"{scratch}/progress")
+    assert batches(f"{scratch}/out") == 1
+    weeks = [(str(r.week_start), r.order_lines, r.total, r.late_dropped) for r in streams.weekly_result(spark, f"{scratch}/out").collect()]
+    assert weeks == [("2024-01-01", 10, Decimal("35.00"), 0)]
