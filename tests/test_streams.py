@@ -50,3 +50,9 @@ def test_weekly_revenue_takes_a_backlog_at_once(spark, scratch, landing):
     assert batches(f"{scratch}/out") == 1
     weeks = [(str(r.week_start), r.order_lines, r.total, r.late_dropped) for r in streams.weekly_result(spark, f"{scratch}/out").collect()]
     assert weeks == [("2024-01-01", 10, Decimal("35.00"), 0)]
+
+
+def test_ingest_takes_a_backlog_at_once(spark, scratch, landing):
+    streams.ingest(spark, landing, f"{scratch}/out", f"{scratch}/progress")
+    assert len(glob.glob(f"{scratch}/progress/order_lines/commits/[0-9]*")) == 1
+    assert streams.ingested(spark, f"{scratch}/out").count() == 10
