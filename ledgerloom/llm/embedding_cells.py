@@ -1,9 +1,12 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products inside them.
 
 Centres are fitted on a bounded sample; every vector then goes to its nearest centre. Two vectors
-at least as similar as the threshold are at most a known distance apart, so a vector is also shown,
-as a guest, to each other cell whose border lies within that distance. Every link is then found in
-the home cell of at least one of its ends, and no link is missed. Equal vectors are one unit.
+at least as similar as the threshold are at most a known distance apart, so a vector is also compared,
+as a guest, with each other cell whose border lies within that distance, and no link is missed. Equal
+vectors are one unit.
+
+The vectors of a cell are stored in blocks, one row each. Tasks meet every pair of blocks by reading the
+stored blocks again, so guests are never copied: what is written grows with the vectors, not with their pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ SAMPLE, CELL = 20_000, 8_192
 MAX_CENTRES = 4_096
 #: Rows of a cell that one task compares with each other.
 BLOCK = 8_192
+#: Partitions of blocks that meet each other, and blocks in one of them, about.
+MEETING = 16
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -48,16 +53,11 @@ def fit_centres(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def assign_cells(vectors: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(vector, cell, is home) for the nearest centre and each cell close enough to hold a partner."""
+def guests(vectors: np.ndarray, home: int, cell: int, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Which ``vectors`` of the cell ``home`` are close enough to ``cell`` to have a partner there."""
     reach = np.sqrt(2 - 2 * threshold) + 1e-9
-    near = vectors @ centres.T
-    home = near.argmax(1)
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-    border = near[np.arange(len(near)), home][:, None] - near <= reach * apart[home]
-    border[np.arange(len(near)), home] = True
-    row, cell = np.nonzero(border)
-    return row, cell, cell == home[row]
+    apart = np.sqrt(max(0.0, 2 - 2 * centres[home] @ centres[cell]))
+    return vectors @ (centres[home] - centres[cell]) <= reach * apart + 1e-12
 
 
 def compare_block(vectors: np.ndarray, copies: np.ndarray, own: np.ndarray, others: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -85,22 +85,48 @@ def compare_block(vectors: np.ndarray, copies: np.ndarray, own: np.ndarray, othe
     return count, np.array(pairs, np.int64).reshape(-1, 2).T
 
 
-def _links(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    keys = ["cell", "block", "other"]
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of rows sorted by (cell, at)."""
+    for table in whole_groups(batches, ["cell", "at"]):
+        edges = group_edges(table, ["cell", "at"])
+        for start, stop in zip(edges[:-1], edges[1:]):
+            part = table.slice(start, stop - start)
+            lists = [pa.array([part[c].to_numpy()]) for c in ("id", "copies")]
+            flat = part["vector"].combine_chunks().flatten()
+            vectors = pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat)
+            yield pa.RecordBatch.from_arrays([part["cell"].combine_chunks()[:1], part["at"].combine_chunks()[:1], *lists, vectors], ["cell", "at", "ids", "copies", "vectors"])
+
+
+def _links(centres: np.ndarray, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links of each pair of blocks: (a, a, copies linked) per vector, and (a, b, 0) for pairs that connect them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, keys):
-            edges = group_edges(table, keys)
-            ids, copies, block, other = (table[c].to_numpy() for c in ("id", "copies", "block", "other"))
-            own, vectors = table["own"].to_numpy(), unit_vectors(table["vector"])
-            for start, stop in zip(edges[:-1], edges[1:]):
-                part = slice(start, stop)
-                others = ~own[part] | (block[start] == other[start])
-                count, pairs = compare_block(vectors[part], copies[part], own[part], others, threshold)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+
+                def side(name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple[int, int]]:
+                    ids, copies = (row[f"{name}_{c}"].flatten().to_numpy() for c in ("ids", "copies"))
+                    flat = row[f"{name}_vectors"].flatten()
+                    vectors = unit_vectors(pa.FixedSizeListArray.from_arrays(flat, len(flat) // len(ids)))
+                    return ids, copies, vectors, (row[f"{name}_cell"][0].as_py(), row[f"{name}_at"][0].as_py())
+
+                ids, copies, vectors, mine = side("a")
+                own = others = np.ones(len(ids), bool)
+                if (theirs := side("b"))[3] != mine:
+                    near = np.ones(len(theirs[0]), bool)
+                    if theirs[3][0] != mine[0]:  # each side keeps only what may have a partner in the other cell
+                        near = guests(theirs[2], theirs[3][0], mine[0], centres, threshold)
+                        kept = guests(vectors, mine[0], theirs[3][0], centres, threshold)
+                        ids, copies, vectors = ids[kept], copies[kept], vectors[kept]
+                    own = np.arange(len(ids) + near.sum()) < len(ids)
+                    others = ~own
+                    ids, copies, vectors = (np.concatenate([x, y[near]]) for x, y in zip((ids, copies, vectors), theirs[:3]))
+                count, pairs = compare_block(vectors, copies, own, others, threshold)
                 some = np.flatnonzero(count)
                 a, b = np.r_[some, pairs[0]], np.r_[some, pairs[1]]
                 n = np.r_[count[some], np.zeros(pairs.shape[1], np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[part][a]), pa.array(ids[part][b]), pa.array(n)], ["a", "b", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(n)], ["a", "b", "n"])
 
     return run
 
@@ -129,26 +155,24 @@ def near_duplicate_vectors(table: DataFrame, id_col: str, vector_col: str, thres
         sample = distinct.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
         centres = fit_centres(unit_vectors(sample["vector"]), min(MAX_CENTRES, -(-n // CELL)))
 
-        schema = f"id long, vector {distinct.schema['vector'].dataType.simpleString()}, copies long, cell int, own boolean"
+        vector = distinct.schema["vector"].dataType.simpleString()
 
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, batch.num_rows, 1000):
                     part = batch.slice(start, 1000)
-                    row, cell, own = assign_cells(unit_vectors(part["vector"]), centres, threshold)
-                    taken = part.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell.astype(np.int32)), pa.array(own)], ["id", "vector", "copies", "cell", "own"])
-
-        dealt = stage_table(distinct.mapInArrow(deal, schema), "cells")
-        blocks = dealt.groupBy("cell").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
-        placed = dealt.join(blocks, "cell").withColumn("at", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        every = F.sequence(F.lit(0), F.col("blocks") - 1)
-        # Own rows of one block meet all rows of another; (block, other) names that meeting.
-        homes = placed.where("own").withColumn("block", F.col("at")).withColumn("other", F.explode(every))
-        guests = placed.withColumn("other", F.col("at")).withColumn("block", F.explode(every)).where("NOT own OR block <> other").withColumn("own", F.lit(False))
-        met = homes.unionByName(guests).select("cell", "block", "other", "id", "vector", "copies", "own")
-        met = met.repartition("cell", "block", "other").sortWithinPartitions("cell", "block", "other")
-        found = stage_table(met.mapInArrow(_links(threshold), links), "vector-links")
+                    home = (unit_vectors(part["vector"]) @ centres.T).argmax(1)
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home.astype(np.int32))], ["id", "vector", "copies", "cell"])
+
+        settled = stage_table(distinct.mapInArrow(settle, f"id long, vector {vector}, copies long, cell int"), "cells")
+        sizes = settled.groupBy("cell").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("blocks"))
+        placed = settled.join(F.broadcast(sizes), "cell").withColumn("at", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        placed = placed.select("id", "vector", "copies", "cell", "at").repartition("cell", "at").sortWithinPartitions("cell", "at")
+        packed = stage_table(placed.mapInArrow(_pack, f"cell int, at int, ids array<long>, copies array<long>, vectors {vector}"), "vector-blocks")
+        blocks = packed.count()
+        spread = packed.repartition(max(min(blocks, MEETING), -(-blocks // MEETING)))
+        a, b = (spread.select(*[F.col(c).alias(f"{side}_{c}") for c in packed.columns]) for side in "ab")
+        found = stage_table(a.hint("shuffle_replicate_nl").crossJoin(b).mapInArrow(_links(centres, threshold), links), "vector-links")
     else:
         found = table.sparkSession.createDataFrame([], links)
     classes = connected_components(found.where("a <> b"), "a", "b").withColumnRenamed("node", "unit")

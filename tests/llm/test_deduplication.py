@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import banded_links, paragraph_dedup
 from ledgerloom.llm.dart_minhash import keep_one_of_each_class, near_duplicate_classes
+from ledgerloom.llm import embedding_cells
 from ledgerloom.llm.embedding_cells import near_duplicate_vectors
 from ledgerloom.llm.repeated_passages import cut_repeated_passages, documents_without_repeats
+from ledgerloom.session import stage_table
 
 DOCS = "doc_id long, text string, lang string, id long"
 
@@ -174,3 +176,21 @@ def test_vector_links_match_brute_force(spark, block):
     assert [got[i].n_links for i in range(len(unit))] == linked.sum(1).tolist()
     assert [got[i].component_id for i in range(len(unit))] == group.tolist()
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
+
+
+def test_vectors_are_stored_once_however_many_cells_they_border(spark, monkeypatch):
+    stored = {}
+
+    def stage(df, label):
+        stored[label] = stage_table(df, label)
+        return stored[label]
+
+    monkeypatch.setattr(embedding_cells, "stage_table", stage)
+    monkeypatch.setattr(embedding_cells, "CELL", 50)
+    vectors = np.random.default_rng(3).normal(size=(400, 16))
+    vectors = np.r_[vectors, vectors[:100] + 0.02]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(table, "vec_id", "embedding", block=30).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [got[i] for i in range(500)] == ((unit @ unit.T >= 0.95).sum(1) - 1).tolist()
+    assert stored["cells"].count() == 500 and stored["cells"].select("cell").distinct().count() > 5
