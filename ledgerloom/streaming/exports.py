@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import week_start
 from ledgerloom.plans.load import accepted_lines, check_lines, unnest_accepted
 from ledgerloom.schema import EXPORT_LINES_SCHEMA
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.exports import classify_lines, scan_packed_tsv
 
 SUM_TYPE = "decimal(38,2)"
@@ -41,20 +42,13 @@ def read_export_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
     return spark.readStream.schema(EXPORT_LINES_SCHEMA).option(*limit).parquet(landing_dir)
 
 
-def order_line_stream(lines: DataFrame) -> DataFrame:
-    """Accepted order lines: file_name, line_no, position, Name, Region, product, price, date, quantity."""
-    items = unnest_accepted(accepted_lines(check_lines(scan_packed_tsv(lines))))
-    return items.select(
-        "file_name",
-        "line_no",
-        "position",
-        F.col("name_key").alias("Name"),
-        "Region",
-        "ProductName",
-        "ProductUnitPrice",
-        "OrderDate",
-        "QuantityOrdered",
-    )
+def order_line_stream(lines: DataFrame, *fields: str) -> DataFrame:
+    """Accepted order lines: file_name, line_no, position, Name, Region and the list ``fields`` named.
+
+    Lists that are not named are checked but never split.
+    """
+    items = unnest_accepted(accepted_lines(check_lines(scan_packed_tsv(lines))), fields)
+    return items.select("file_name", "line_no", "position", F.col("name_key").alias("Name"), "Region", *fields)
 
 
 def reject_stream(lines: DataFrame) -> DataFrame:
@@ -68,10 +62,28 @@ def _run_available(query_writer, checkpoint: str):
     return query
 
 
+def _run_with_few_keys(totals: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Run a query whose state is a few rows (regions, weeks), with one state store a core at most.
+
+    Every store is opened and committed in every micro-batch, however little it holds. A query takes its
+    settings when it starts, and a restart keeps the number of stores that its checkpoint has.
+    """
+    spark = totals.sparkSession
+    stores = shuffle_partitions(spark)
+    writer = totals.writeStream.outputMode("update").foreachBatch(_emit_by_batch(out_dir))
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(stores, spark.sparkContext.defaultParallelism)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", str(stores))
+    query.awaitTermination()
+
+
 def ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None) -> None:
     """Append order lines to ``out_dir/order_lines`` and rejects to ``out_dir/quarantine``, exactly once."""
     lines = read_export_stream(spark, landing_dir, files_per_trigger)
-    items = order_line_stream(lines).drop("Region")
+    items = order_line_stream(lines, "ProductName", "ProductUnitPrice", "OrderDate", "QuantityOrdered").drop("Region")
     _run_available(items.writeStream.format("parquet").option("path", f"{out_dir}/order_lines"), f"{checkpoint_dir}/order_lines")
     rejects = reject_stream(read_export_stream(spark, landing_dir, files_per_trigger))
     _run_available(rejects.writeStream.format("parquet").option("path", f"{out_dir}/quarantine"), f"{checkpoint_dir}/quarantine")
@@ -100,11 +112,11 @@ def latest_state(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFram
 
 def region_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None) -> None:
     """Running order lines and exact sales per Region text, each line at its own written price."""
-    items = order_line_stream(read_export_stream(spark, landing_dir, files_per_trigger))
+    items = order_line_stream(read_export_stream(spark, landing_dir, files_per_trigger), "ProductUnitPrice", "QuantityOrdered")
     totals = items.groupBy("Region").agg(
         F.count("*").alias("order_lines"), F.sum(F.col("ProductUnitPrice") * F.col("QuantityOrdered")).cast(SUM_TYPE).alias("total")
     )
-    _run_available(totals.writeStream.outputMode("update").foreachBatch(_emit_by_batch(out_dir)), checkpoint_dir)
+    _run_with_few_keys(totals, out_dir, checkpoint_dir)
 
 
 def weekly_revenue(
@@ -127,7 +139,8 @@ def weekly_revenue(
     unset when files of very different periods can arrive in any order, since rows for a
     discarded week would then be lost.
     """
-    items = order_line_stream(read_export_stream(spark, landing_dir, files_per_trigger)).join(period_starts, "file_name")
+    lines = read_export_stream(spark, landing_dir, files_per_trigger)
+    items = order_line_stream(lines, "ProductUnitPrice", "OrderDate", "QuantityOrdered").join(period_starts, "file_name")
     late = F.col("OrderDate") < F.date_sub(F.col("period_start"), late_days)
     tagged = items.select(
         F.to_timestamp(week_start(F.col("OrderDate"))).alias("week_ts"),
@@ -141,7 +154,7 @@ def weekly_revenue(
         F.sum("_amount").cast(SUM_TYPE).alias("total"),
         F.count_if(F.col("_late")).alias("late_dropped"),
     )
-    _run_available(weekly.writeStream.outputMode("update").foreachBatch(_emit_by_batch(out_dir)), checkpoint_dir)
+    _run_with_few_keys(weekly, out_dir, checkpoint_dir)
 
 
 def weekly_result(spark: SparkSession, out_dir: str) -> DataFrame:

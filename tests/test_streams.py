@@ -56,3 +56,14 @@ def test_ingest_takes_a_backlog_at_once(spark, scratch, landing):
     streams.ingest(spark, landing, f"{scratch}/out", f"{scratch}/progress")
     assert len(glob.glob(f"{scratch}/progress/order_lines/commits/[0-9]*")) == 1
     assert streams.ingested(spark, f"{scratch}/out").count() == 10
+
+
+def test_totals_of_few_keys_open_few_state_stores(spark, scratch, landing):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * cores))
+    try:
+        streams.region_totals(spark, landing, f"{scratch}/out", f"{scratch}/progress")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(2 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{scratch}/progress/state/0/[0-9]*")) == cores
