@@ -67,3 +67,14 @@ def test_totals_of_few_keys_open_few_state_stores(spark, scratch, landing):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(glob.glob(f"{scratch}/progress/state/0/[0-9]*")) == cores
+
+
+def test_weekly_windows_open_few_state_stores(spark, scratch, landing):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    starts = spark.createDataFrame([(name,) for name in FILES], "file_name string").withColumn("period_start", F.lit("2024-01-01").cast("date"))
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * cores))
+    try:
+        streams.weekly_revenue(spark, landing, starts, f"{scratch}/out", f"{scratch}/progress")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{scratch}/progress/state/0/[0-9]*")) == cores
