@@ -69,6 +69,13 @@ def test_totals_of_few_keys_open_few_state_stores(spark, scratch, landing):
     assert len(glob.glob(f"{scratch}/progress/state/0/[0-9]*")) == cores
 
 
+def test_streams_split_only_the_lists_they_read(spark, landing):
+    lines = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(landing)
+    rows = streams.order_line_stream(lines, "QuantityOrdered")
+    assert rows.columns == ["file_name", "line_no", "position", "Name", "Region", "QuantityOrdered"]
+    assert [r.QuantityOrdered for r in rows.collect()] == [2] * 10
+
+
 def test_weekly_windows_open_few_state_stores(spark, scratch, landing):
     cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
     starts = spark.createDataFrame([(name,) for name in FILES], "file_name string").withColumn("period_start", F.lit("2024-01-01").cast("date"))
