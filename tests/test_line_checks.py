@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import validate as V
 from ledgerloom.plans.load import LINE_FIELDS, ExportLoad
 from ledgerloom.schema import EXPORT_LINES_SCHEMA
+from ledgerloom.sources.exports import TASKS_PER_CORE, read_export_lines
 
 
 def test_dates_are_checked_as_calendar_days(spark):
@@ -36,3 +37,25 @@ def test_line_fields_are_stored_once_per_line(spark):
         stored = ExportLoad(lines, repeat_fields=repeated).staged.orderBy("position").select("name_key", *[c for c in LINE_FIELDS if c != "name_key"]).collect()
         assert [r.name_key for r in stored] == ["Ana Berg"] * 2
         assert stored[0].City == "Riga" and (stored[1] == stored[0] if repeated else set(stored[1][1:]) == {None})
+
+
+def test_very_long_lists_are_checked(spark):
+    """A million made-up elements, the last one good or bad."""
+    many = spark.createDataFrame([("20240229", "1.5", "7", True), ("20230229", "1.", "x", False)], "d string, p string, q string, good boolean")
+    fields = [F.concat(F.repeat(F.lit(e), 1_000_000), c) for e, c in (("20240102;", "d"), ("1.25;", "p"), ("3;", "q"))]
+    checks = [V.list_all_valid_dates(fields[0]), V.list_all_valid_prices(fields[1]), V.list_all_valid_quantities(fields[2])]
+    for row in many.select("good", F.array(*checks).alias("found")).collect():
+        assert row.found == [row.good] * 3
+
+
+def test_lines_of_few_files_are_spread_over_the_cores(spark, scratch):
+    lines = spark.createDataFrame([("a.tsv", n, "x") for n in range(500)], EXPORT_LINES_SCHEMA)
+    lines.coalesce(1).write.parquet(f"{scratch}/lines")
+    before = spark.conf.get("spark.ledgerloom.spreadLines")
+    spark.conf.set("spark.ledgerloom.spreadLines", "0")
+    try:
+        read = read_export_lines(spark, f"{scratch}/lines")
+        assert read.rdd.getNumPartitions() == TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        assert sorted(r.line_no for r in read.collect()) == list(range(500))
+    finally:
+        spark.conf.set("spark.ledgerloom.spreadLines", before)
