@@ -2,10 +2,13 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from fixtures import AL, HEADER, MEI, ZOE, export_lines
 from ledgerloom import jobs
+from ledgerloom.operators.reshape import unnest_linked_lists
 from ledgerloom.plans import reports
-from ledgerloom.plans.load import ExportLoad
+from ledgerloom.plans.load import ExportLoad, unnest_accepted
 
 FILES = {"w2.tsv": [HEADER, AL, ZOE], "w1.tsv": [HEADER, ZOE, "", MEI, ZOE.replace("1;30;1", "1;x;1")]}
 
@@ -37,6 +40,15 @@ def test_a_report_on_one_customer_filters_before_it_unnests(spark):
     assert re.search(r"PushedFilters: \[.*EqualTo\(name_key,Al Poe\)", plan(packed))
 
 
+def test_lists_are_split_once(spark):
+    lines = export_lines(spark, FILES)
+    physical = plan(unnest_accepted(ExportLoad(lines).accepted_raw)).split("== Physical Plan ==")[1]
+    assert physical.count("arrays_zip(") == 1
+    short = spark.createDataFrame([(1, ["a", "b"], ["x"]), (2, [], []), (3, None, ["x"])], "id int, one array<string>, two array<string>")
+    rows = unnest_linked_lists(short, {"one": F.col("one"), "two": F.col("two")}, ["id"])
+    assert [tuple(r) for r in rows.collect()] == [(1, 1, "a", "x")]
+
+
 def test_sql_runs_over_the_published_tables(spark, scratch):
     export_lines(spark, {"w1.tsv": [HEADER, ZOE, AL, MEI]}).write.parquet(f"{scratch}/in/export_lines.parquet")
     regions = jobs.sql_over_tables(spark, f"{scratch}/in", store_dir=f"{scratch}/store").collect()
