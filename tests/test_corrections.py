@@ -12,7 +12,7 @@ from ledgerloom.plans.corrections import CorrectedStore, SalesTotals
 from ledgerloom.plans.export_files import packed_export_lines
 from ledgerloom.plans.incremental import FileAlreadyApplied
 from ledgerloom.plans.load import ExportLoad
-from ledgerloom.plans.reconcile import lost_values, reload_differences
+from ledgerloom.plans.reconcile import lost_values, reload_differences, supporting_lines
 from ledgerloom.sources.exports import read_tsv_exports
 from ledgerloom.sources.tables import current_version
 from plain_sales import PlainSales, accepted_lines
@@ -113,6 +113,17 @@ def test_an_unchanged_file_makes_no_difference(spark):
     assert reload_differences(ExportLoad(exports), ExportLoad(again)).collect() == []
 
 
+def test_files_without_correction_are_counted_together(spark):
+    load = ExportLoad(export_lines(spark, EXPORTS))
+    apart = spark.createDataFrame([("b.tsv",)], "file_name string")
+    each, some = (Counter({(r.file_name, r.table_name, tuple(r.row)): r.n for r in rows.collect()}) for rows in (supporting_lines(load), supporting_lines(load, apart)))
+    together = Counter()
+    for (file, table, row), n in each.items():
+        if file == "b.tsv" or table != "OrderDetail":
+            together[file if file == "b.tsv" else None, table, row] += n
+    assert some == together
+
+
 def test_lost_values_are_those_that_lookups_changed(spark, data, scratch):
     folder, old, _ = data
     model, expected = PlainSales(), Counter()
