@@ -8,6 +8,7 @@ from fixtures import AL, HEADER, MEI, ZOE, export_lines
 from ledgerloom import jobs
 from ledgerloom.operators.reshape import unnest_linked_lists
 from ledgerloom.plans import reports
+from ledgerloom.plans.export_files import packed_export_lines
 from ledgerloom.plans.load import ExportLoad, unnest_accepted
 
 FILES = {"w2.tsv": [HEADER, AL, ZOE], "w1.tsv": [HEADER, ZOE, "", MEI, ZOE.replace("1;30;1", "1;x;1")]}
@@ -49,6 +50,11 @@ def test_lists_are_split_once(spark):
     assert [tuple(r) for r in rows.collect()] == [(1, 1, "a", "x")]
 
 
+def test_clean_exports_move_their_lines_once(spark):
+    physical = plan(packed_export_lines(ExportLoad(export_lines(spark, FILES)))).split("== Physical Plan ==")[1]
+    assert physical.count("Exchange hashpartitioning(file_name") == 2  # the lines, and the names of all files
+
+
 def test_sql_runs_over_the_published_tables(spark, scratch):
     export_lines(spark, {"w1.tsv": [HEADER, ZOE, AL, MEI]}).write.parquet(f"{scratch}/in/export_lines.parquet")
     regions = jobs.sql_over_tables(spark, f"{scratch}/in", store_dir=f"{scratch}/store").collect()
