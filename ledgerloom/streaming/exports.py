@@ -119,6 +119,21 @@ def region_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
     _run_with_few_keys(totals, out_dir, checkpoint_dir)
 
 
+def dated_amounts(lines: DataFrame, period_starts: DataFrame, late_days: int) -> DataFrame:
+    """Week, amount (null if late) and lateness of every order line of files with a period start.
+
+    Lines meet the period starts while they are packed, so a join that moves them moves no single order lines.
+    """
+    accepted = accepted_lines(check_lines(scan_packed_tsv(lines))).join(period_starts, "file_name")
+    items = unnest_accepted(accepted, ["ProductUnitPrice", "OrderDate", "QuantityOrdered"], keep=["period_start"])
+    late = F.col("OrderDate") < F.date_sub(F.col("period_start"), late_days)
+    return items.select(
+        F.to_timestamp(week_start(F.col("OrderDate"))).alias("week_ts"),
+        F.when(~late, F.col("ProductUnitPrice") * F.col("QuantityOrdered")).alias("_amount"),
+        late.alias("_late"),
+    )
+
+
 def weekly_revenue(
     spark: SparkSession,
     landing_dir: str,
@@ -139,14 +154,7 @@ def weekly_revenue(
     unset when files of very different periods can arrive in any order, since rows for a
     discarded week would then be lost.
     """
-    lines = read_export_stream(spark, landing_dir, files_per_trigger)
-    items = order_line_stream(lines, "ProductUnitPrice", "OrderDate", "QuantityOrdered").join(period_starts, "file_name")
-    late = F.col("OrderDate") < F.date_sub(F.col("period_start"), late_days)
-    tagged = items.select(
-        F.to_timestamp(week_start(F.col("OrderDate"))).alias("week_ts"),
-        F.when(~late, F.col("ProductUnitPrice") * F.col("QuantityOrdered")).alias("_amount"),
-        late.alias("_late"),
-    )
+    tagged = dated_amounts(read_export_stream(spark, landing_dir, files_per_trigger), period_starts, late_days)
     if state_retention:
         tagged = tagged.withWatermark("week_ts", state_retention)
     weekly = tagged.groupBy("week_ts").agg(

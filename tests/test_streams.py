@@ -76,6 +76,15 @@ def test_streams_split_only_the_lists_they_read(spark, landing):
     assert [r.QuantityOrdered for r in rows.collect()] == [2] * 10
 
 
+def test_period_starts_meet_packed_lines(spark, landing):
+    lines = spark.read.schema(EXPORT_LINES_SCHEMA).parquet(landing)
+    starts = spark.createDataFrame([("w0.tsv",), ("w1.tsv",)], "file_name string").withColumn("period_start", F.lit("2024-02-15").cast("date"))
+    dated = streams.dated_amounts(lines, starts, 28)
+    optimized = dated._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.index("posexplode") < optimized.index("Join Inner")  # a plan lists its last step first
+    assert [(str(r.week_ts)[:10], r._amount, r._late) for r in dated.collect()] == [("2024-01-01", None, True)] * 4
+
+
 def test_weekly_windows_open_few_state_stores(spark, scratch, landing):
     cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
     starts = spark.createDataFrame([(name,) for name in FILES], "file_name string").withColumn("period_start", F.lit("2024-01-01").cast("date"))
