@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import full_name, has_content, has_outer_whitespace
-from ledgerloom.plans.load import ExportLoad, element_count
+from ledgerloom.functions.validate import checked_date
+from ledgerloom.operators.reshape import evaluate_once
+from ledgerloom.plans.load import ExportLoad, element_count, kept_days
 from ledgerloom.schema import EXPORT_FIELDS, LIST_FIELDS
 from ledgerloom.sources.exports import classify_lines
 
@@ -196,7 +198,10 @@ def validate_export_manifest(load: ExportLoad, manifest: DataFrame) -> DataFrame
 
 
 def export_file_profile(load: ExportLoad) -> DataFrame:
-    """Per delivered file: physical, data, blank, rejected and order lines, date range, CRLF."""
+    """Per delivered file: physical, data, blank, rejected and order lines, date range, CRLF.
+
+    List lengths count the order lines, and yyyyMMdd texts sort as their dates, so no line is unnested.
+    """
     classified = classify_lines(load.lines)
     physical = classified.groupBy("file_name").agg(
         F.count("*").alias("physical_lines"),
@@ -204,11 +209,15 @@ def export_file_profile(load: ExportLoad) -> DataFrame:
         F.count_if(~F.col("is_header") & ~F.col("is_blank")).alias("data_lines"),
         F.bool_or("has_cr").alias("crlf"),
     )
-    rejected = load.rejects.groupBy("file_name").agg(F.count("*").alias("rejected_lines"))
-    ordered = load.order_lines(["OrderDate"]).groupBy("file_name").agg(
-        F.count("*").alias("order_lines"), F.min("OrderDate").alias("first_order_date"), F.max("OrderDate").alias("last_order_date")
+    accepted = F.col("reason").isNull()
+    dated = evaluate_once(load.checked, ["file_name", "reason", "n_kept"], _days=F.when(accepted, kept_days()))
+    checked = dated.groupBy("file_name").agg(
+        F.count_if(~accepted).alias("rejected_lines"),
+        F.sum(F.when(accepted, F.col("n_kept"))).alias("order_lines"),
+        F.min(checked_date(F.array_min("_days"))).alias("first_order_date"),
+        F.max(checked_date(F.array_max("_days"))).alias("last_order_date"),
     )
-    profile = physical.join(rejected, "file_name", "left").join(ordered, "file_name", "left")
+    profile = physical.join(checked, "file_name", "left")
     return profile.select(
         "file_name",
         "physical_lines",

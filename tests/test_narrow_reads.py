@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fixtures import AL, HEADER, MEI, ZOE, export_lines
 from ledgerloom import jobs
 from ledgerloom.operators.reshape import unnest_linked_lists
-from ledgerloom.plans import reports
+from ledgerloom.plans import quality, reports
 from ledgerloom.plans.export_files import packed_export_lines
 from ledgerloom.plans.load import ExportLoad, unnest_accepted
 
@@ -55,6 +55,17 @@ def test_clean_exports_move_their_lines_once(spark):
     assert physical.count("Exchange hashpartitioning(file_name") == 2  # the lines, and the names of all files
 
 
+def test_a_file_profile_unnests_no_line(spark):
+    line = "\t".join(["Ana Berg", "1 Elm", "Riga", "Latvia", "North", "Tea;Rye", "Drinks;Food", "Hot;Dry", "1;2", "1;2", "20240102;20231231;20250101"])
+    profile = quality.export_file_profile(ExportLoad(export_lines(spark, {"a.tsv": [HEADER, line, "", "short"], "b.tsv": [HEADER]})))
+    assert "posexplode" not in plan(profile) and "order-lines" not in plan(profile)
+    rows = [tuple(map(str, r)) for r in profile.collect()]
+    assert rows == [
+        ("a.tsv", "4", "2", "1", "1", "2", "2023-12-31", "2024-01-02", "False"),
+        ("b.tsv", "1", "0", "0", "0", "0", "None", "None", "False"),
+    ]
+
+
 def test_sql_runs_over_the_published_tables(spark, scratch):
     export_lines(spark, {"w1.tsv": [HEADER, ZOE, AL, MEI]}).write.parquet(f"{scratch}/in/export_lines.parquet")
     regions = jobs.sql_over_tables(spark, f"{scratch}/in", store_dir=f"{scratch}/store").collect()
