@@ -55,6 +55,14 @@ def test_clean_exports_move_their_lines_once(spark):
     assert physical.count("Exchange hashpartitioning(file_name") == 2  # the lines, and the names of all files
 
 
+def test_reports_keep_the_lists_packed(spark, scratch):
+    export_lines(spark, FILES).write.parquet(f"{scratch}/export_lines.parquet")
+    load = jobs.load_exports(spark, scratch)
+    assert all("packed-lines" in file for file in load.order_lines(["ProductName"]).inputFiles())
+    whole = ExportLoad(export_lines(spark, FILES))
+    assert sorted(map(tuple, load.sales_lines.collect())) == sorted(map(tuple, whole.sales_lines.collect()))
+
+
 def test_a_file_profile_unnests_no_line(spark):
     line = "\t".join(["Ana Berg", "1 Elm", "Riga", "Latvia", "North", "Tea;Rye", "Drinks;Food", "Hot;Dry", "1;2", "1;2", "20240102;20231231;20250101"])
     profile = quality.export_file_profile(ExportLoad(export_lines(spark, {"a.tsv": [HEADER, line, "", "short"], "b.tsv": [HEADER]})))
