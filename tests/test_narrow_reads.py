@@ -63,6 +63,12 @@ def test_reports_keep_the_lists_packed(spark, scratch):
     assert sorted(map(tuple, load.sales_lines.collect())) == sorted(map(tuple, whole.sales_lines.collect()))
 
 
+def test_products_and_categories_are_found_in_one_pass(spark):
+    load = ExportLoad(export_lines(spark, FILES))
+    assert set(load.product_rows.inputFiles()) == set(load.category_rows.inputFiles())
+    assert load.product_rows.count() == load.product_rows.distinct().count()
+
+
 def test_a_file_profile_unnests_no_line(spark):
     line = "\t".join(["Ana Berg", "1 Elm", "Riga", "Latvia", "North", "Tea;Rye", "Drinks;Food", "Hot;Dry", "1;2", "1;2", "20240102;20231231;20250101"])
     profile = quality.export_file_profile(ExportLoad(export_lines(spark, {"a.tsv": [HEADER, line, "", "short"], "b.tsv": [HEADER]})))
