@@ -16,7 +16,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.analytics import customer_rfm, last_order_date
+from ledgerloom.plans.analytics import customer_rfm
 from ledgerloom.plans.load import ExportLoad
 from ledgerloom.plans.reports import consecutive_gaps, customer_order_dates
 from ledgerloom.session import reliable_checkpoint
@@ -91,7 +91,7 @@ def next_order_date_prediction(load: ExportLoad) -> DataFrame:
         F.max("OrderDate").alias("last_order_date"), F.avg("gap").alias("mean_gap_days"), F.count("gap").alias("gaps")
     ).where(F.col("gaps") >= 1)
     predicted = F.date_add(F.col("last_order_date"), F.round("mean_gap_days").cast("int"))
-    active = stats.where(predicted > F.lit(last_order_date(load)))
+    active = stats.where(predicted > F.lit(load.last_order_date))
     return active.join(load.customer_ids, "name_key").select(
         "CustomerID", "last_order_date", F.round("mean_gap_days", 2).alias("mean_gap_days"), predicted.alias("predicted_next_order_date")
     ).orderBy("CustomerID")

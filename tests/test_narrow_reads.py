@@ -69,6 +69,15 @@ def test_products_and_categories_are_found_in_one_pass(spark):
     assert load.product_rows.count() == load.product_rows.distinct().count()
 
 
+def test_the_last_order_date_is_read_from_packed_lists(spark):
+    """Dates made up for the test; the last one of the first line has no partner in the other lists."""
+    line = "\t".join(["Ana Berg", "1 Elm", "Riga", "Latvia", "North", "Tea;Rye", "Drinks;Food", "Hot;Dry", "1;2", "1;2", "20240102;20231231;20250101"])
+    lines = export_lines(spark, {"a.tsv": [HEADER, line]})
+    for packed in (True, False):
+        assert str(ExportLoad(lines, packed=packed).last_order_date) == "2024-01-02"
+    assert ExportLoad(export_lines(spark, {"a.tsv": [HEADER]}), packed=True).last_order_date is None
+
+
 def test_a_file_profile_unnests_no_line(spark):
     line = "\t".join(["Ana Berg", "1 Elm", "Riga", "Latvia", "North", "Tea;Rye", "Drinks;Food", "Hot;Dry", "1;2", "1;2", "20240102;20231231;20250101"])
     profile = quality.export_file_profile(ExportLoad(export_lines(spark, {"a.tsv": [HEADER, line, "", "short"], "b.tsv": [HEADER]})))
